@@ -36,7 +36,9 @@ STORE_COLUMNS = [
 
 
 def iso_date(c) -> F.Column:
-    return F.to_date(c, "yyyy-MM-dd")
+    """An ISO ``yyyy-MM-dd`` text as a date (a plain cast: strict under ANSI mode)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.cast("date")
 
 
 def sales_columns(raw: DataFrame, keep_loaded_at: bool = False) -> list:
