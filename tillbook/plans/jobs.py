@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import enrich
-from tillbook.plans import marts, reports
+from tillbook.plans import analytics, marts, reports
 from tillbook.plans.model import RetailModel
 from tillbook.session import join_path, shared_work_dir
 
@@ -248,3 +248,33 @@ def revenue_monthly_by_channel(spark: SparkSession, tables_dir: str) -> DataFram
     m = _model(spark, tables_dir)
     channels = reports._with_customer(m.enriched, m.current_customers, ["channel"])
     return marts.revenue_monthly(channels, extra_keys=["channel"])
+
+
+# analytics ----------------------------------------------------------------
+
+def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_monthly(_model(spark, tables_dir).fact)
+
+
+def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.order_value_quantiles(_model(spark, tables_dir).fact)
+
+
+def rolling_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_store_revenue(_model(spark, tables_dir).fact)
+
+
+def top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_products_by_region(_model(spark, tables_dir).fact)
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rfm_scores(_model(spark, tables_dir).fact)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cohort_retention(_model(spark, tables_dir).fact)
+
+
+def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_pareto(_model(spark, tables_dir).fact)
