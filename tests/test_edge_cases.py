@@ -213,3 +213,25 @@ def test_current_customers_columns(spark, model):
         F.lit(TS).alias("loaded_at"),
     )
     assert current_customers(staged).count() == 5
+
+
+def test_standardize_is_idempotent(spark):
+    from tillbook.functions import text
+
+    # Made-up label variants for the test.
+    df = spark.createDataFrame(
+        [("  home  and living ",), ("TECH & AUDIO",), ("Outdoor And Fitness",), ("Garden  Tools ",), (None,)],
+        "v string",
+    )
+    once = df.select(text.canonical(F.col("v"), text.CATEGORIES).alias("v"))
+    twice = once.select(text.canonical(F.col("v"), text.CATEGORIES).alias("v"))
+    assert [r.v for r in once.collect()] == ["Home & Living", "Tech & Audio", "Outdoor & Fitness", "Garden Tools", None]
+    assert [r.v for r in twice.collect()] == [r.v for r in once.collect()]
+
+
+def test_channel_type(spark):
+    from tillbook.functions.labels import channel_type
+
+    df = spark.createDataFrame([(" mobile app ",), ("Phone",), ("In-Store",), ("ONLINE",), (None,)], "c string")
+    assert [r[0] for r in df.select(channel_type(F.col("c"))).collect()] == [
+        "Online", "In-Store", "In-Store", "Online", None]

@@ -278,3 +278,57 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.customer_pareto(_model(spark, tables_dir).fact)
+
+
+# standardization -----------------------------------------------------------
+
+def standardize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and standardized email, region, category and store type values."""
+    from tillbook.functions import text
+
+    m = _model(spark, tables_dir)
+    specs = [
+        (m.raw.customer_master, "customer_master", "CustomerID", "Email", text.standard_email),
+        (m.raw.customer_master, "customer_master", "CustomerID", "Region", lambda c: text.canonical(c, text.REGIONS)),
+        (m.raw.product_catalog, "product_catalog", "ProductID", "Category", lambda c: text.canonical(c, text.CATEGORIES)),
+        (m.raw.store_master, "store_master", "StoreID", "Region", lambda c: text.canonical(c, text.REGIONS)),
+        (m.raw.store_master, "store_master", "StoreID", "StoreType", lambda c: text.canonical(c, text.STORE_TYPES)),
+    ]
+    parts = [
+        df.where(F.col(key).isNotNull() & F.col(col).isNotNull()).select(
+            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+            F.col(key).alias("record_id"), F.col(col).alias("raw_value"),
+            rule(F.col(col)).alias("standard_value"),
+        )
+        for df, table, key, col, rule in specs
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def channel_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillbook.functions.labels import channel_type as group
+
+    return _model(spark, tables_dir).customers.select(
+        "customer_id", "channel", group(F.col("channel")).alias("channel_type")
+    )
+
+
+def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List price minus cost per product, in money and as a fraction of list price."""
+    from tillbook.functions.money import money, ratio
+
+    raw = _model(spark, tables_dir).raw.product_catalog.where(F.col("ProductID").isNotNull())
+    priced = raw.select(
+        F.col("ProductID").alias("product_id"),
+        F.col("UnitPrice").cast("decimal(10,2)").alias("list_price"),
+        F.col("CostPrice").cast("decimal(10,2)").alias("cost_price"),
+    )
+    margin = F.col("list_price") - F.col("cost_price")
+    return priced.select(
+        "product_id", "list_price", "cost_price",
+        money(margin).alias("list_margin"),
+        ratio(margin, F.col("list_price")).alias("list_margin_pct"),
+    )
