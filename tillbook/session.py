@@ -63,6 +63,15 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder (created only in local mode when unset)."""
+    base = _checkpoint_dir(spark)
+    if base is None:
+        shared_work_dir(spark)
+        base = _checkpoint_dir(spark)
+    return base
+
+
 def shared_work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
