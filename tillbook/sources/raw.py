@@ -79,19 +79,37 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_registered(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read catalog table ``table`` as raw table ``name`` with its declared schema."""
+    schema = RAW_SCHEMAS[name]
+    df = spark.table(table)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{table}: missing declared columns {missing}")
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class RawTables:
-    """Lazy access to the raw tables of one folder (``tables.sales_txn`` ...)."""
+    """Lazy access to the raw tables of one folder (``tables.sales_txn`` ...).
+
+    With ``catalog_schema`` set, tables are read from the catalog as
+    ``<schema>.<name>`` instead (city_remap still comes from the folder).
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, catalog_schema: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.catalog_schema = catalog_schema
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.folder, name)
+            if self.catalog_schema and name in RAW_TABLES:
+                self._cache[name] = read_registered(self.spark, f"{self.catalog_schema}.{name}", name)
+            else:
+                self._cache[name] = read_raw(self.spark, self.folder, name)
         return self._cache[name]
 
     def table(self, name: str) -> DataFrame:
