@@ -332,3 +332,27 @@ def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
         money(margin).alias("list_margin"),
         ratio(margin, F.col("list_price")).alias("list_margin_pct"),
     )
+
+
+# models -------------------------------------------------------------------
+
+def return_risk_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the return model on earlier lines, save it, and score the later lines."""
+    from tillbook.plans import models
+
+    m = _model(spark, tables_dir)
+    model_dir = model_dir or shared_work_dir(spark, "models", "return_risk")
+    scored, _ = models.return_risk(m.enriched, m.current_customers, model_dir)
+    return scored
+
+
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillbook.plans import models
+
+    return models.customer_segments(_model(spark, tables_dir).fact)
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillbook.plans import models
+
+    return models.monthly_forecast(_model(spark, tables_dir).fact)
