@@ -46,3 +46,35 @@ def test_daily_revenue_counts_late_lines(spark):
     got = sorted((str(r.order_date), r.store_id or "", r.lines, str(r.revenue_net))
                  for r in spark.read.parquet(target).collect())
     assert got == [("2024-01-01", "", 1, "1.00"), ("2024-01-01", "S1", 2, "12.25")]
+
+
+def test_landing_stream_takes_each_file_once(spark):
+    import time
+
+    from tillbook.streaming import landing as landing_stream
+
+    root = tempfile.mkdtemp(prefix="tillbook-landing-stream-")
+    work = tempfile.mkdtemp(prefix="tillbook-stream-")
+    header = "TransactionID,OrderDate,ProductID,CustomerID,StoreID,Quantity,UnitPrice,DiscountPct,ReturnDate,ReturnFlag,ShipCost\n"
+
+    def put(rel, data):
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+        time.sleep(0.02)
+
+    # Made-up exports: a partial file, a note, an empty file and a latin-1 file.
+    put("a/_partial.csv", (header + "T1,2024-01-01,P1,C1,S1,1,2.5,NA,,N,\n").encode())
+    put("a/notes.txt", b"hello\n")
+    put("a/empty.csv", b"")
+    target, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
+    put("b/later.csv", (header + 'T2,2024-01-02,P2,C2,S2,2,"3",0.1,,Y,1.5\n').encode("latin-1"))
+    put("c/copy/_partial.csv", (header + "T1,2024-01-01,P1,C1,S1,1,2.5,NA,,N,\n").encode())
+    landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
+    landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
+    got = sorted((r.file_path, r.TransactionID, r.UnitPrice) for r in landing_stream.landed_records(spark, target).collect())
+    assert got == [("a/_partial.csv", "T1", 2.5), ("b/later.csv", "T2", 3.0), ("c/copy/_partial.csv", "T1", 2.5)]
+    failures = [r.file_path for r in spark.read.parquet(os.path.join(target, "failures")).collect()]
+    assert failures == ["a/empty.csv"]
