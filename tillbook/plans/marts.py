@@ -27,6 +27,7 @@ from tillbook.functions.money import (
     rounded,
     sum_money,
 )
+from tillbook.operators.aggregates import agg_with_distinct_counts
 from tillbook.operators.joins import broadcast_if_small
 
 REVENUE_FACT_COLUMNS = [
@@ -47,11 +48,12 @@ def revenue_fact(enriched: DataFrame) -> DataFrame:
     return enriched.select(REVENUE_FACT_COLUMNS)
 
 
+MONTHLY_DISTINCT = {"total_transactions": "transaction_id", "total_customers": "customer_id"}
+
+
 def monthly_measures() -> list[Column]:
-    """The measures of the monthly revenue mart, for any grain."""
+    """The summed and counted measures of the monthly revenue mart, for any grain."""
     return [
-        F.count_distinct("transaction_id").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("total_customers"),
         sum_money(F.col("revenue_gross")).alias("revenue_gross"),
         F.sum("revenue_net").alias("_net"),
         F.sum("cogs").alias("_cogs"),
@@ -88,14 +90,14 @@ def revenue_monthly(enriched: DataFrame, extra_keys: list[str] | None = None) ->
     refines the grain (for example the customer's channel).
     """
     keys = MONTHLY_KEYS + list(extra_keys or [])
-    return finish_monthly(enriched.groupBy(*keys).agg(*monthly_measures()), keys)
+    agg = agg_with_distinct_counts(enriched, keys, monthly_measures(), MONTHLY_DISTINCT)
+    return finish_monthly(agg, keys)
 
 
 def discount_impact(enriched: DataFrame) -> DataFrame:
     """Revenue, discount loss, profit and margin by month, region, category and band."""
     keys = MONTHLY_KEYS + ["discount_band"]
-    agg = enriched.groupBy(*keys).agg(
-        F.count_distinct("transaction_id").alias("total_transactions"),
+    measures = [
         sum_money(F.col("revenue_gross")).alias("revenue_gross"),
         F.sum("revenue_net").alias("_net"),
         sum_money(F.col("revenue_lost_to_discount")).alias("revenue_lost_to_discount"),
@@ -103,7 +105,8 @@ def discount_impact(enriched: DataFrame) -> DataFrame:
         F.sum("cogs").alias("_cogs"),
         F.sum("discount").alias("_disc_sum"),
         F.count("discount").alias("_disc_n"),
-    )
+    ]
+    agg = agg_with_distinct_counts(enriched, keys, measures, {"total_transactions": "transaction_id"})
     avg_discount = F.try_divide(
         F.col("_disc_sum").cast("decimal(20,6)"), F.col("_disc_n").cast("decimal(20,0)")
     )

@@ -25,6 +25,7 @@ from tillbook.functions.money import (
     money_per_count,
     ratio,
 )
+from tillbook.operators.aggregates import agg_with_distinct_counts, one_row
 from tillbook.operators.joins import broadcast_if_small
 
 WIDE = "decimal(18,2)"
@@ -40,19 +41,6 @@ def _exact_share(value: Column, *partition: str) -> Column:
     return F.try_divide(value.cast(WIDE), total.cast(WIDE))
 
 
-def one_row(*single_rows: DataFrame) -> DataFrame:
-    """Put the columns of several one-row DataFrames side by side in one row.
-
-    The rows are stacked (each filling only its own columns) and folded with
-    ``max``, which avoids a Cartesian join.
-    """
-    stacked = single_rows[0]
-    for other in single_rows[1:]:
-        stacked = stacked.unionByName(other, allowMissingColumns=True)
-    columns = [c for df in single_rows for c in df.columns]
-    return stacked.agg(*[F.max(c).alias(c) for c in columns])
-
-
 def _with_customer(df: DataFrame, customers: DataFrame, columns: list[str], how: str = "left") -> DataFrame:
     """Join customer attributes onto rows keyed by ``customer_id``."""
     attrs = broadcast_if_small(customers.select("customer_id", *columns))
@@ -61,16 +49,16 @@ def _with_customer(df: DataFrame, customers: DataFrame, columns: list[str], how:
 
 def kpi_overview(fact: DataFrame) -> DataFrame:
     """One row of headline figures for the whole business."""
-    agg = fact.agg(
+    measures = [
         F.sum("revenue_net").alias("_net"),
         F.sum("gross_profit").alias("_profit"),
-        F.count_distinct("transaction_id").alias("transactions"),
         F.count_if(F.col("is_return")).alias("_returns"),
         F.count(F.lit(1)).alias("_rows"),
         F.sum(F.when(F.col("is_return"), F.col("revenue_net"))).alias("_lost_returns"),
         F.sum("revenue_lost_to_discount").alias("_lost_discount"),
         F.sum("ship_cost").alias("_ship"),
-    )
+    ]
+    agg = agg_with_distinct_counts(fact, [], measures, {"transactions": "transaction_id"})
     return agg.select(
         money(F.col("_net")).alias("revenue"),
         money(F.col("_profit")).alias("gross_profit"),
@@ -86,9 +74,9 @@ def kpi_overview(fact: DataFrame) -> DataFrame:
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Revenue, distinct transactions and average order value per calendar month."""
-    agg = fact.groupBy("order_year", "order_month").agg(
-        F.sum("revenue_net").alias("_net"),
-        F.count_distinct("transaction_id").alias("transactions"),
+    agg = agg_with_distinct_counts(
+        fact, ["order_year", "order_month"], [F.sum("revenue_net").alias("_net")],
+        {"transactions": "transaction_id"},
     )
     return agg.select(
         "order_year", "order_month",
@@ -123,13 +111,13 @@ def revenue_breakdown(fact: DataFrame, current_customers: DataFrame) -> DataFram
 
 
 def _performance(fact: DataFrame, key: str) -> DataFrame:
-    return fact.groupBy(key).agg(
+    measures = [
         F.sum("revenue_net").alias("_net"),
         F.sum("gross_profit").alias("_profit"),
-        F.count_distinct("transaction_id").alias("transactions"),
         F.count_if(F.col("is_return")).alias("_returns"),
         F.count(F.lit(1)).alias("_rows"),
-    )
+    ]
+    return agg_with_distinct_counts(fact, [key], measures, {"transactions": "transaction_id"})
 
 
 def category_performance(fact: DataFrame) -> DataFrame:
@@ -246,13 +234,10 @@ def repeat_customer_rate(fact: DataFrame) -> DataFrame:
 def coverage_counts(fact: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Distinct transactions, categories, products, countries and regions sold, and
     registered, active customers with revenue per active customer."""
-    reach = fact.agg(
-        F.count_distinct("transaction_id").alias("transactions"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("product_id").alias("products"),
-        F.count_distinct("country").alias("countries"),
-        F.count_distinct("region").alias("regions"),
-    )
+    reach = agg_with_distinct_counts(fact, [], [], {
+        "transactions": "transaction_id", "categories": "category", "products": "product_id",
+        "countries": "country", "regions": "region",
+    })
     registered = staged_customers.select("customer_id").distinct().withColumn("_registered", F.lit(True))
     buyers = revenue_per_customer_id(fact.where(F.col("customer_id").isNotNull())).withColumn(
         "_active", F.lit(True)
@@ -422,10 +407,9 @@ def customer_value_matrix(fact: DataFrame, current_customers: DataFrame) -> Data
     )
     people = current_customers.select("customer_id", "segment", "region", "tier")
     joined = people.join(per_tx, "customer_id", "left")
-    agg = joined.groupBy("segment", "region", "tier").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("_net").alias("_net"),
-        F.count_distinct("transaction_id").alias("_tx"),
+    agg = agg_with_distinct_counts(
+        joined, ["segment", "region", "tier"], [F.sum("_net").alias("_net")],
+        {"customers": "customer_id", "_tx": "transaction_id"},
     )
     return agg.select(
         "segment", "region", "tier", "customers",
