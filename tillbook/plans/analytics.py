@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import DEFAULT_AS_OF
 from tillbook.functions.money import count_ratio, money, ratio
 from tillbook.operators.ranking import with_beyond_count
+from tillbook.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the HyperLogLog++ sketch used for cheap
 # distinct counts; 1% keeps every group well inside a 5% error bound.
@@ -105,7 +106,9 @@ def rfm_scores(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     A score is 1 + floor(5 × share of customers beyond this one): strictly
     smaller frequency or monetary value, strictly larger recency (older).
     """
-    summary = customer_summary(fact, as_of)
+    # The summary feeds three rank counts and two totals: checkpoint it once.
+    ensure_checkpoint_dir(fact.sparkSession)
+    summary = customer_summary(fact, as_of).checkpoint(eager=True)
     scored = with_beyond_count(summary, "frequency", "_f_less", "less")
     scored = with_beyond_count(scored, "monetary", "_m_less", "less")
     scored = with_beyond_count(scored, "recency_days", "_r_more", "greater")
@@ -155,9 +158,10 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 def customer_pareto(fact: DataFrame, deciles: int = 10) -> DataFrame:
     """Customers and revenue per revenue decile (1 = top) with cumulative share."""
+    ensure_checkpoint_dir(fact.sparkSession)
     per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.coalesce(F.sum("revenue_net"), F.lit(0)).cast("decimal(18,2)").alias("_rev")
-    )
+    ).checkpoint(eager=True)
     ranked = with_beyond_count(per_customer, "_rev", "_higher", "greater")
     ranked = ranked.withColumn("_n", F.lit(per_customer.count()))
     tagged = ranked.withColumn(

@@ -356,3 +356,9 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillbook.plans import models
 
     return models.monthly_forecast(_model(spark, tables_dir).fact)
+
+
+def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar mart over the span of the sales: first to last order date."""
+    sales = _model(spark, tables_dir).sales
+    return marts.calendar_between(sales.agg(F.min("order_date").alias("start"), F.max("order_date").alias("end")))

@@ -324,3 +324,11 @@ def date_dimension(
     )
     return days.select(calendar_columns(F.col("d"), pad_names))
 
+
+
+def calendar_between(bounds: DataFrame, pad_names: bool = True) -> DataFrame:
+    """Calendar rows for every day between the ``start`` and ``end`` of a one-row DataFrame."""
+    days = bounds.where(F.col("start").isNotNull()).select(
+        F.explode(F.sequence(F.col("start"), F.col("end"), F.expr("interval 1 day"))).alias("d")
+    )
+    return days.select(calendar_columns(F.col("d"), pad_names))
