@@ -73,3 +73,15 @@ def test_cohort_offset_zero_is_full(spark, small_tables):
     fact = RetailModel.from_folder(spark, small_tables).fact
     for r in analytics.cohort_retention(fact).where("month_offset = 0").collect():
         assert r.active_customers == r.cohort_size and str(r.retention) == "1.0000"
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from tillbook.operators.joins import join_splitting_hot_keys
+
+    # Key "h" holds most rows; a NULL key and an unknown key are included.
+    big = spark.createDataFrame([("h", i) for i in range(50)] + [("a", 1), (None, 2), ("z", 3)], "k string, v int")
+    dim = spark.createDataFrame([("h", "H"), ("a", "A"), ("b", "B")], "dk string, name string")
+    for how in ["left", "inner", "left_anti", "left_semi"]:
+        split = join_splitting_hot_keys(big, dim, "k", "dk", how, min_rows=10, max_rows=1)
+        plain = big.join(dim, big["k"] == dim["dk"], how)
+        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect())), how

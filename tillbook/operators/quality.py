@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import join_splitting_hot_keys
 
 # Hours after the newest load at which a table warns and errors.
 FRESHNESS_WARN_HOURS = 24
@@ -98,9 +98,9 @@ def accepted_value_violations(df: DataFrame, table: str, rules: list[tuple[str,
 
 def orphan_rows(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL ``key`` matches no ``parent_key`` (exact comparison)."""
-    keys = broadcast_if_small(parent.select(F.col(parent_key).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).distinct()
     present = child.where(F.col(key).isNotNull())
-    return present.join(keys, present[key] == keys["_parent_key"], "left_anti")
+    return join_splitting_hot_keys(present, keys, key, "_parent_key", "left_anti")
 
 
 def freshness(tables: dict[str, DataFrame], now, warn_hours: float = FRESHNESS_WARN_HOURS,

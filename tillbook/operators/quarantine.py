@@ -2,8 +2,8 @@
 
 Every raw row gets the list of rule names it fails in one pass: the parent
 keys are attached with left joins against distinct key sets (products and
-stores broadcast after a size check; customers by a shuffle join that AQE
-splits if a key is hot).  Rows with an empty list are clean; the others are
+stores broadcast after a size check; customers by a shuffle join in which
+hot keys are joined separately through a broadcast).  Rows with an empty list are clean; the others are
 quarantined unchanged.  Each raw row lands in exactly one of the two tables.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import normalize_discount
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import join_splitting_hot_keys
 
 # Rule names in the order they are reported.
 RULES = [
@@ -23,9 +23,8 @@ RULES = [
 
 
 def _known(df: DataFrame, raw_key: str, keys: DataFrame, flag: str) -> DataFrame:
-    present = broadcast_if_small(keys.select(F.col(keys.columns[0]).alias(f"_{flag}_key")).distinct())
-    present = present.withColumn(flag, F.lit(True))
-    return df.join(present, df[raw_key] == present[f"_{flag}_key"], "left").drop(f"_{flag}_key")
+    present = keys.select(F.col(keys.columns[0]).alias(f"_{flag}_key")).distinct().withColumn(flag, F.lit(True))
+    return join_splitting_hot_keys(df, present, raw_key, f"_{flag}_key", "left").drop(f"_{flag}_key")
 
 
 def rule_failures(raw_sales: DataFrame, product_keys: DataFrame, customer_keys: DataFrame,

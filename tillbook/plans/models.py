@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import text
 from tillbook.functions.money import money
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import join_splitting_hot_keys
 from tillbook.plans.analytics import customer_summary
 
 RETURN_SPLIT = dt.date(2024, 7, 1)
@@ -43,8 +43,9 @@ NUMERIC = ["discount_f", "quantity_f", "log_price", "log_gross", "ship_cost_f",
 
 def return_features(enriched: DataFrame, current_customers: DataFrame) -> DataFrame:
     """Sale-time features and the return label for every dated sale line."""
-    people = broadcast_if_small(current_customers.select("customer_id", "segment", "channel"))
-    lines = enriched.where(F.col("order_date").isNotNull()).join(people, "customer_id", "left")
+    people = current_customers.select(F.col("customer_id").alias("_c_id"), "segment", "channel")
+    dated = enriched.where(F.col("order_date").isNotNull())
+    lines = join_splitting_hot_keys(dated, people, "customer_id", "_c_id", "left").drop("_c_id")
 
     def level(c):
         return F.coalesce(c, F.lit("unknown"))

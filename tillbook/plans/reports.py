@@ -26,7 +26,7 @@ from tillbook.functions.money import (
     ratio,
 )
 from tillbook.operators.aggregates import agg_with_distinct_counts, one_row
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, join_splitting_hot_keys
 
 WIDE = "decimal(18,2)"
 
@@ -42,9 +42,9 @@ def _exact_share(value: Column, *partition: str) -> Column:
 
 
 def _with_customer(df: DataFrame, customers: DataFrame, columns: list[str], how: str = "left") -> DataFrame:
-    """Join customer attributes onto rows keyed by ``customer_id``."""
-    attrs = broadcast_if_small(customers.select("customer_id", *columns))
-    return df.join(attrs, "customer_id", how)
+    """Join customer attributes onto rows keyed by ``customer_id`` (hot customers split off)."""
+    attrs = customers.select(F.col("customer_id").alias("_c_id"), *columns)
+    return join_splitting_hot_keys(df, attrs, "customer_id", "_c_id", how).drop("_c_id")
 
 
 def kpi_overview(fact: DataFrame) -> DataFrame:
@@ -401,18 +401,26 @@ def region_category_scorecard(fact: DataFrame, years=None) -> DataFrame:
 
 
 def customer_value_matrix(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
-    """Customers, revenue, revenue per customer and order value by segment, customer region and tier."""
+    """Customers, revenue, revenue per customer and order value by segment, customer region and tier.
+
+    Customers per group come from the customer records alone (buyers or
+    not); revenue and transactions come from the fact, pre-aggregated per
+    customer and transaction and joined to the records with hot customers
+    split off.  The two per-group results are joined on the group keys.
+    """
+    keys = ["segment", "region", "tier"]
+    people = current_customers.select("customer_id", *keys)
     per_tx = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "transaction_id").agg(
         F.sum("revenue_net").alias("_net")
     )
-    people = current_customers.select("customer_id", "segment", "region", "tier")
-    joined = people.join(per_tx, "customer_id", "left")
-    agg = agg_with_distinct_counts(
-        joined, ["segment", "region", "tier"], [F.sum("_net").alias("_net")],
-        {"customers": "customer_id", "_tx": "transaction_id"},
-    )
-    return agg.select(
-        "segment", "region", "tier", "customers",
+    attrs = people.select(F.col("customer_id").alias("_c_id"), *keys)
+    lines = join_splitting_hot_keys(per_tx, attrs, "customer_id", "_c_id", "inner").drop("_c_id")
+    money_part = agg_with_distinct_counts(lines, keys, [F.sum("_net").alias("_net")], {"_tx": "transaction_id"})
+    counts = people.groupBy(*keys).agg(F.count_distinct("customer_id").alias("customers"))
+    renamed = money_part.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "_net", "_tx")
+    joined = counts.join(renamed, [counts[k].eqNullSafe(renamed[f"_m_{k}"]) for k in keys], "left")
+    return joined.select(
+        *keys, "customers",
         money(F.col("_net")).alias("revenue"),
         money_per_count(F.col("_net"), F.col("customers")).alias("revenue_per_customer"),
         money_per_count(F.col("_net"), F.col("_tx")).alias("avg_order_value"),
