@@ -20,14 +20,20 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.sources.raw import SALE_LINE_COLUMNS, SALE_LINE_SCHEMA
+from tillbook.sources.raw import SALE_LINE_COLUMNS
+
+# The functions below run inside Python tasks; pickling them by value means
+# executors need nothing of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NUMERIC_SALE_COLUMNS = ["Quantity", "UnitPrice", "DiscountPct", "ShipCost"]
 NULL_TEXTS = ["", "NA"]

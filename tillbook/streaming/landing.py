@@ -18,14 +18,22 @@ twice and none is lost.
 from __future__ import annotations
 
 import json
+import posixpath
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.sources.landing import _filesystem, decode, header_of, parse_csv, read_bytes
 from tillbook.sources.raw import SALE_LINE_COLUMNS
 
+# The source runs in Python workers (planning and reading); pickling this
+# module by value means they need nothing of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUMERIC = {"Quantity", "UnitPrice", "DiscountPct", "ShipCost"}
 STREAM_SCHEMA = (
     "kind string, file_path string, reason string, "
@@ -42,12 +50,8 @@ class _FilePartition(InputPartition):
 
 def _listing(root: str) -> list[tuple[int, str, str]]:
     """(modification time in ns, relative path, uri) of every file below ``root``, in order."""
-    import posixpath
-
     from pyarrow import fs
 
-    from tillbook.sources.landing import _filesystem
-
     filesystem, base = _filesystem(root)
     if filesystem.get_file_info(base).type == fs.FileType.NotFound:
         return []
@@ -80,8 +84,6 @@ class _LandingReader(DataSourceStreamReader):
         return [_FilePartition(rel, uri) for mtime, rel, uri in _listing(self.root) if lo < (mtime, rel) <= hi]
 
     def read(self, partition: _FilePartition):
-        from tillbook.sources.landing import decode, header_of, parse_csv, read_bytes
-
         if not partition.rel.endswith(".csv"):
             return
         try:
