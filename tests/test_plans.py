@@ -63,3 +63,17 @@ def test_shares_and_totals_agree(spark, small_tables):
     returns = jobs.returns_detail(spark, small_tables).count()
     total_returns = marts.revenue_monthly(m.enriched).agg({"total_returns": "sum"}).first()[0]
     assert returns >= total_returns
+
+
+def test_year_slicer(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    from tillbook.plans import reports
+
+    fact = RetailModel.from_folder(spark, small_tables).fact
+    sliced = reports.kpi_overview(fact, years=2024).first()
+    direct = reports.kpi_overview(fact.where(F.col("order_year") == 2024)).first()
+    assert sliced == direct
+    # Comparisons run on all years before the slicer applies.
+    growth = reports.yoy_growth(fact, years=[2024]).collect()
+    assert [r.order_year for r in growth] == [2024] and growth[0].prior_revenue is not None

@@ -47,8 +47,9 @@ def _with_customer(df: DataFrame, customers: DataFrame, columns: list[str], how:
     return join_splitting_hot_keys(df, attrs, "customer_id", "_c_id", how).drop("_c_id")
 
 
-def kpi_overview(fact: DataFrame) -> DataFrame:
+def kpi_overview(fact: DataFrame, years=None) -> DataFrame:
     """One row of headline figures for the whole business."""
+    fact = _keep_years(fact, years)
     measures = [
         F.sum("revenue_net").alias("_net"),
         F.sum("gross_profit").alias("_profit"),
@@ -72,8 +73,9 @@ def kpi_overview(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(fact: DataFrame) -> DataFrame:
+def monthly_trend(fact: DataFrame, years=None) -> DataFrame:
     """Revenue, distinct transactions and average order value per calendar month."""
+    fact = _keep_years(fact, years)
     agg = agg_with_distinct_counts(
         fact, ["order_year", "order_month"], [F.sum("revenue_net").alias("_net")],
         {"transactions": "transaction_id"},
@@ -91,8 +93,9 @@ def revenue_per_customer_id(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys, "customer_id").agg(F.sum("revenue_net").alias("_net"))
 
 
-def revenue_breakdown(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+def revenue_breakdown(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     """Revenue and share by store region, by product category and by customer channel."""
+    fact = _keep_years(fact, years)
     region = fact.groupBy(F.col("region").alias("value")).agg(F.sum("revenue_net").alias("_net"))
     category = fact.groupBy(F.col("category").alias("value")).agg(F.sum("revenue_net").alias("_net"))
     per_customer = _with_customer(revenue_per_customer_id(fact), current_customers, ["channel"])
@@ -120,7 +123,8 @@ def _performance(fact: DataFrame, key: str) -> DataFrame:
     return agg_with_distinct_counts(fact, [key], measures, {"transactions": "transaction_id"})
 
 
-def category_performance(fact: DataFrame) -> DataFrame:
+def category_performance(fact: DataFrame, years=None) -> DataFrame:
+    fact = _keep_years(fact, years)
     agg = _performance(fact, "category")
     return agg.select(
         "category",
@@ -132,7 +136,8 @@ def category_performance(fact: DataFrame) -> DataFrame:
     )
 
 
-def region_performance(fact: DataFrame) -> DataFrame:
+def region_performance(fact: DataFrame, years=None) -> DataFrame:
+    fact = _keep_years(fact, years)
     agg = _performance(fact, "region")
     return agg.select(
         "region",
@@ -143,8 +148,9 @@ def region_performance(fact: DataFrame) -> DataFrame:
     )
 
 
-def weekday_weekend_split(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def weekday_weekend_split(fact: DataFrame, calendar: DataFrame, years=None) -> DataFrame:
     """Revenue and share on weekends (true), weekdays (false) and unknown dates (NULL)."""
+    fact = _keep_years(fact, years)
     daily = fact.groupBy("order_date").agg(F.sum("revenue_net").alias("_net"))
     days = broadcast_if_small(calendar.select(F.col("date_day"), "is_weekend"))
     joined = daily.join(days, daily["order_date"] == days["date_day"], "left")
@@ -152,7 +158,8 @@ def weekday_weekend_split(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return agg.select("is_weekend", money(F.col("_net")).alias("revenue"), _share(F.col("_net")).alias("share"))
 
 
-def channel_by_month(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+def channel_by_month(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
+    fact = _keep_years(fact, years)
     per_customer = _with_customer(
         revenue_per_customer_id(fact, "order_year", "order_month"), current_customers, ["channel"]
     )
@@ -164,7 +171,8 @@ def channel_by_month(fact: DataFrame, current_customers: DataFrame) -> DataFrame
     )
 
 
-def channel_by_region(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+def channel_by_region(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
+    fact = _keep_years(fact, years)
     per_customer = _with_customer(revenue_per_customer_id(fact, "region"), current_customers, ["channel"])
     agg = per_customer.groupBy("region", "channel").agg(F.sum("_net").alias("_net"))
     return agg.select(
@@ -175,6 +183,7 @@ def channel_by_region(fact: DataFrame, current_customers: DataFrame) -> DataFram
 
 
 def _keep_years(df: DataFrame, years) -> DataFrame:
+    """Rows of the chosen order years (all rows when ``years`` is None): the report's year slicer."""
     if years is None:
         return df
     if isinstance(years, int):
@@ -211,8 +220,9 @@ def category_mix_shift(fact: DataFrame, years=None) -> DataFrame:
     return _keep_years(out, years)
 
 
-def repeat_customer_rate(fact: DataFrame) -> DataFrame:
+def repeat_customer_rate(fact: DataFrame, years=None) -> DataFrame:
     """Share of each store region's buyers who bought in two or more distinct months."""
+    fact = _keep_years(fact, years)
     periods = (
         fact.where(F.col("customer_id").isNotNull())
         .select("region", "customer_id", "order_year", "order_month")
@@ -231,9 +241,10 @@ def repeat_customer_rate(fact: DataFrame) -> DataFrame:
     )
 
 
-def coverage_counts(fact: DataFrame, staged_customers: DataFrame) -> DataFrame:
+def coverage_counts(fact: DataFrame, staged_customers: DataFrame, years=None) -> DataFrame:
     """Distinct transactions, categories, products, countries and regions sold, and
     registered, active customers with revenue per active customer."""
+    fact = _keep_years(fact, years)
     reach = agg_with_distinct_counts(fact, [], [], {
         "transactions": "transaction_id", "categories": "category", "products": "product_id",
         "countries": "country", "regions": "region",
@@ -256,8 +267,9 @@ def coverage_counts(fact: DataFrame, staged_customers: DataFrame) -> DataFrame:
     )
 
 
-def segment_split(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+def segment_split(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     """Revenue, share, transactions and order value per customer segment."""
+    fact = _keep_years(fact, years)
     per_tx = fact.groupBy("customer_id", "transaction_id").agg(F.sum("revenue_net").alias("_net"))
     lines = _with_customer(per_tx, current_customers, ["segment"])
     agg = lines.groupBy("segment").agg(
@@ -287,8 +299,9 @@ def customer_acquisition(current_customers: DataFrame) -> DataFrame:
     )
 
 
-def revenue_per_customer(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+def revenue_per_customer(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     """Revenue per active customer by the customer's own region."""
+    fact = _keep_years(fact, years)
     lines = _with_customer(revenue_per_customer_id(fact), current_customers, ["region"], "inner")
     agg = lines.groupBy("region").agg(
         F.sum("_net").alias("_net"), F.count_distinct("customer_id").alias("active_customers")
@@ -301,7 +314,8 @@ def revenue_per_customer(fact: DataFrame, current_customers: DataFrame) -> DataF
     )
 
 
-def channel_by_loyalty(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+def channel_by_loyalty(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
+    fact = _keep_years(fact, years)
     lines = _with_customer(revenue_per_customer_id(fact), current_customers, ["tier", "channel"], "inner")
     agg = lines.groupBy("tier", "channel").agg(
         F.count_distinct("customer_id").alias("customers"), F.sum("_net").alias("_net")
@@ -400,7 +414,7 @@ def region_category_scorecard(fact: DataFrame, years=None) -> DataFrame:
     return _keep_years(out, years)
 
 
-def customer_value_matrix(fact: DataFrame, current_customers: DataFrame) -> DataFrame:
+def customer_value_matrix(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     """Customers, revenue, revenue per customer and order value by segment, customer region and tier.
 
     Customers per group come from the customer records alone (buyers or
@@ -408,6 +422,7 @@ def customer_value_matrix(fact: DataFrame, current_customers: DataFrame) -> Data
     customer and transaction and joined to the records with hot customers
     split off.  The two per-group results are joined on the group keys.
     """
+    fact = _keep_years(fact, years)
     keys = ["segment", "region", "tier"]
     people = current_customers.select("customer_id", *keys)
     per_tx = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "transaction_id").agg(
@@ -427,9 +442,10 @@ def customer_value_matrix(fact: DataFrame, current_customers: DataFrame) -> Data
     )
 
 
-def returns_concentration(fact: DataFrame) -> DataFrame:
+def returns_concentration(fact: DataFrame, years=None) -> DataFrame:
     """Returns, return rate, lost revenue and profit, and share of all lost revenue
     by category and store region."""
+    fact = _keep_years(fact, years)
     agg = fact.groupBy("category", "region").agg(
         F.count_if(F.col("is_return")).alias("returns"),
         F.count(F.lit(1)).alias("_rows"),
