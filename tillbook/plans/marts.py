@@ -134,19 +134,16 @@ def sales_per_customer(enriched: DataFrame) -> DataFrame:
     Aggregating before the join to customers lets Spark combine a heavy
     customer's lines map-side, so no task receives all of its rows.
     """
-    return (
-        enriched.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count_distinct("transaction_id").alias("_tx"),
-            F.sum("revenue_gross").alias("_gross"),
-            F.sum("revenue_net").alias("_net"),
-            F.sum("gross_profit").alias("_profit"),
-            F.sum("ship_cost").alias("_ship"),
-            F.count(F.lit(1)).alias("_rows"),
-            F.count_if(F.col("is_return")).alias("_returns"),
-        )
-    )
+    measures = [
+        F.sum("revenue_gross").alias("_gross"),
+        F.sum("revenue_net").alias("_net"),
+        F.sum("gross_profit").alias("_profit"),
+        F.sum("ship_cost").alias("_ship"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("is_return")).alias("_returns"),
+    ]
+    buyers = enriched.where(F.col("customer_id").isNotNull())
+    return agg_with_distinct_counts(buyers, ["customer_id"], measures, {"_tx": "transaction_id"})
 
 
 def customer_revenue(
