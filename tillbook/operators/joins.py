@@ -18,9 +18,39 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Probe results of this process: (plan, input files with size and time, bound) -> small.
+_PROBED: dict[tuple, bool] = {}
+
+
+def _input_fingerprint(df: DataFrame) -> tuple:
+    """The input files of ``df`` with their size and modification time (metadata only)."""
+    from tillbook.sources.landing import _filesystem
+
+    out = []
+    for uri in sorted(df.inputFiles()):
+        filesystem, path = _filesystem(uri)
+        info = filesystem.get_file_info(path)
+        out.append((uri, info.size, info.mtime_ns))
+    return tuple(out)
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1).
+
+    The answer is remembered for the same plan over the same unchanged input
+    files, so a dimension is probed once per process, not once per query; a
+    rewritten file (new size or time) is probed again.
+    """
+    try:
+        key = (df.semanticHash(), _input_fingerprint(df), max_rows)
+    except Exception:
+        key = None
+    if key is not None and key in _PROBED:
+        return _PROBED[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _PROBED[key] = small
+    return small
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
