@@ -34,13 +34,15 @@ def _bucket_of(value: Column, bounds: list) -> Column:
 
 
 def strictly_beyond_counts(df: DataFrame, value: str, direction: str = "less",
-                           buckets: int = BUCKETS) -> DataFrame:
+                           buckets: int = BUCKETS, weight: str | None = None) -> DataFrame:
     """Distinct non-NULL values of ``value`` with ``n_beyond``: the number of rows of
     ``df`` whose value is strictly smaller (``direction='less'``) or strictly
-    larger (``'greater'``)."""
+    larger (``'greater'``).  With ``weight``, the sum of that column over those
+    rows instead of their number."""
     if direction not in ("less", "greater"):
         raise ValueError(direction)
-    distinct = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_m"))
+    mass = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    distinct = df.where(F.col(value).isNotNull()).groupBy(value).agg(mass.alias("_m"))
     sortable = F.col(value).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(distinct.select(sortable.alias("_v")).approxQuantile("_v", probs, 0.001)))
@@ -60,7 +62,8 @@ def strictly_beyond_counts(df: DataFrame, value: str, direction: str = "less",
     offsets = totals.select("_b", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
     local = tagged.select(value, "_b", F.coalesce(F.sum("_m").over(inside), F.lit(0)).alias("_in"))
     joined = local.join(F.broadcast(offsets), "_b")
-    return joined.select(value, (F.col("_off") + F.col("_in")).cast("bigint").alias("n_beyond"))
+    total = F.col("_off") + F.col("_in")
+    return joined.select(value, (total.cast("bigint") if weight is None else total).alias("n_beyond"))
 
 
 def with_beyond_count(df: DataFrame, value: str, out: str, direction: str = "less") -> DataFrame:

@@ -121,9 +121,10 @@ def remap_city(stores: DataFrame, mapping: DataFrame, city_col: str = "City") ->
     return stores.join(m, stores[city_col] == m["placeholder"], "left").drop("placeholder")
 
 
-def clean_stores(raw: DataFrame, mapping: DataFrame) -> DataFrame:
+def clean_stores(raw: DataFrame, mapping: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     """Raw store records to the 9 staging columns, placeholder cities replaced."""
     stores = remap_city(raw.where(F.col("StoreID").isNotNull()), mapping)
+    extra = [F.col("loaded_at")] if keep_loaded_at else []
     return stores.select(
         F.col("StoreID").alias("store_id"),
         F.col("StoreName").alias("store_name"),
@@ -134,4 +135,5 @@ def clean_stores(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         iso_date("OpenDate").alias("open_date"),
         F.col("SquareFootage").cast(AREA).alias("square_footage"),
         F.col("StoreManager").alias("store_manager"),
+        *extra,
     )

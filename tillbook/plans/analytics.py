@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import DEFAULT_AS_OF
 from tillbook.functions.money import count_ratio, money, ratio
-from tillbook.operators.ranking import with_beyond_count
+from tillbook.operators.ranking import strictly_beyond_counts, with_beyond_count
 from tillbook.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the HyperLogLog++ sketch used for cheap
@@ -180,3 +180,44 @@ def customer_pareto(fact: DataFrame, deciles: int = 10) -> DataFrame:
         ratio(F.col("_rev"), total).alias("share"),
         F.round(F.sum(exact_share).over(running), 4).cast("decimal(18,4)").alias("cumulative_share"),
     )
+
+
+# Cumulative revenue share limits of the A and B product classes.
+CLASS_A_SHARE = 0.80
+CLASS_B_SHARE = 0.95
+
+
+def product_abc(fact: DataFrame, a_share: float = CLASS_A_SHARE, b_share: float = CLASS_B_SHARE) -> DataFrame:
+    """Products classed A, B or C by how much of all revenue the products above them carry.
+
+    A product whose strictly higher-earning products carry less than
+    ``a_share`` of total revenue is 'A', less than ``b_share`` 'B', else 'C';
+    equal revenues share a class.  The revenue above each product is a
+    distributed prefix sum (no single-partition window over products).
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    per_product = (
+        fact.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.coalesce(F.sum("revenue_net"), F.lit(0)).cast("decimal(18,2)").alias("revenue"))
+        .checkpoint(eager=True)
+    )
+    above = with_beyond_count(per_product, "revenue", "_above", "greater")
+    sums = strictly_beyond_counts(per_product, "revenue", "greater", weight="revenue").withColumnRenamed(
+        "n_beyond", "_rev_above"
+    )
+    total = per_product.agg(F.sum("revenue")).first()[0]
+    joined = above.join(sums, "revenue", "left")
+    rev_above = F.coalesce(F.col("_rev_above"), F.lit(0)).cast("decimal(18,2)")
+    total_col = F.lit(total).cast("decimal(18,2)")
+
+    def below(share: float) -> Column:
+        # Exact: revenue above < share x total, compared in decimals.
+        return rev_above < total_col * F.lit(str(share)).cast("decimal(6,4)")
+
+    return joined.select(
+        "product_id", "revenue",
+        (F.col("_above") + 1).cast("int").alias("revenue_rank"),
+        ratio(rev_above, total_col).alias("share_above"),
+        F.when(below(a_share), "A").when(below(b_share), "B").otherwise("C").alias("abc_class"),
+    )

@@ -362,3 +362,12 @@ def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar mart over the span of the sales: first to last order date."""
     sales = _model(spark, tables_dir).sales
     return marts.calendar_between(sales.agg(F.min("order_date").alias("start"), F.max("order_date").alias("end")))
+
+
+def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _model(spark, tables_dir)
+    return reports.store_performance(m.fact, m.current_stores)
+
+
+def product_abc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.product_abc(_model(spark, tables_dir).fact)

@@ -62,6 +62,14 @@ class RetailModel:
     def enriched(self) -> DataFrame:
         return enrich.enrich_sales(self.sales, self.tiered_products, self.stores)
 
+    @cached_property
+    def current_stores(self) -> DataFrame:
+        """One record per store id: the latest loaded one."""
+        from tillbook.operators.dedupe import latest_per_key
+
+        stamped = staging.clean_stores(self.raw.store_master, self.raw.city_remap, keep_loaded_at=True)
+        return latest_per_key(stamped, "store_id").drop("loaded_at")
+
     @cached_property
     def current_customers(self) -> DataFrame:
         return current_customers(staging.clean_customers(self.raw.customer_master, keep_loaded_at=True))

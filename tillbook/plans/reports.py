@@ -24,6 +24,7 @@ from tillbook.functions.money import (
     money,
     money_per_count,
     ratio,
+    rounded,
 )
 from tillbook.operators.aggregates import agg_with_distinct_counts, one_row
 from tillbook.operators.joins import broadcast_if_small, join_splitting_hot_keys
@@ -467,3 +468,37 @@ def net_profit(fact: DataFrame) -> DataFrame:
     np_ = money(F.col("gross_profit") - F.coalesce(F.col("ship_cost"), F.lit(0).cast("decimal(10,2)")))
     return fact.select("*", np_.alias("net_profit"))
 
+
+
+def store_performance(fact: DataFrame, current_stores: DataFrame, years=None) -> DataFrame:
+    """Revenue, margin, returns and revenue per square foot of every current store,
+    with its revenue rank within its region.
+
+    The fact is aggregated per store first; stores without lines show zero
+    lines and NULL money.  The rank window is partitioned by region, whose
+    size is bounded by the number of stores.
+    """
+    fact = _keep_years(fact, years)
+    measures = [
+        F.sum("revenue_net").alias("_net"),
+        F.sum("gross_profit").alias("_profit"),
+        F.count_if(F.col("is_return")).alias("_returns"),
+        F.count(F.lit(1)).alias("_rows"),
+    ]
+    per_store = agg_with_distinct_counts(
+        fact.where(F.col("store_id").isNotNull()), ["store_id"], measures, {"transactions": "transaction_id"}
+    )
+    joined = current_stores.join(per_store, "store_id", "left")
+    rank = F.rank().over(Window.partitionBy("region").orderBy(F.col("_net").desc_nulls_last()))
+    return joined.select(
+        "store_id", "store_name", "store_type", "region", "country", "city", "square_footage",
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.col("transactions"), F.lit(0)).cast("bigint").alias("transactions"),
+        money(F.col("_net")).alias("revenue"),
+        ratio(F.col("_profit"), F.col("_net")).alias("gross_profit_margin"),
+        count_ratio(F.col("_returns"), F.col("_rows")).alias("return_rate"),
+        rounded(F.try_divide(F.col("_net").cast("decimal(18,2)"), F.col("square_footage")), 2).alias(
+            "revenue_per_sqft"
+        ),
+        rank.cast("int").alias("region_rank"),
+    )
