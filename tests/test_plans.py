@@ -77,3 +77,17 @@ def test_year_slicer(spark, small_tables):
     # Comparisons run on all years before the slicer applies.
     growth = reports.yoy_growth(fact, years=[2024]).collect()
     assert [r.order_year for r in growth] == [2024] and growth[0].prior_revenue is not None
+
+
+def test_published_fact_prunes_years(spark, small_tables):
+    import tempfile
+
+    from tillbook.plans import reports
+
+    target = tempfile.mkdtemp(prefix="tillbook-fact-") + "/revenue_fact"
+    published = jobs.revenue_fact(spark, small_tables, target=target)
+    kpi = reports.kpi_overview(published, years=2024)
+    text = plan_text(kpi)
+    assert "PartitionFilters: [isnotnull(order_year" in text and "(order_year#" in text
+    direct = reports.kpi_overview(RetailModel.from_folder(spark, small_tables).fact, years=2024).first()
+    assert kpi.first() == direct
