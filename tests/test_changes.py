@@ -76,3 +76,19 @@ def test_quarantine_partitions_the_input(spark, odd_tables):
     clean, held = quarantine.split(flagged)
     assert clean.count() + held.count() == m.raw.sales_txn.count()
     assert held.count() > 0 and clean.count() > 0
+
+
+def test_refresh_after_a_stop_matches_one_run(spark, small_tables):
+    from tillbook.plans import warehouse_jobs
+
+    now = dt.datetime(2025, 4, 1)
+    # A stopped run: only the raw tables were replaced, then the job starts again.
+    stopped = tempfile.mkdtemp(prefix="tillbook-wh-")
+    warehouse_jobs.table_replace(spark, small_tables, "raw_restart", now, stopped)
+    again = rows(warehouse_jobs.warehouse_refresh(spark, small_tables, now, stopped, "raw_restart"))
+    marts_after_restart = {t: rows(spark.table(f"marts.{t}")) for t in ["revenue_monthly", "customer_revenue"]}
+    once = rows(warehouse_jobs.warehouse_refresh(spark, small_tables, now,
+                                                 tempfile.mkdtemp(prefix="tillbook-wh-"), "raw_once"))
+    assert again == once
+    for t, expected in marts_after_restart.items():
+        assert rows(spark.table(f"marts.{t}")) == expected
