@@ -77,14 +77,15 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
 
 def join_splitting_hot_keys(large: DataFrame, small: DataFrame, large_key: str, small_key: str,
                             how: str = "left", min_rows: int = HOT_KEY_ROWS,
-                            max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                            max_rows: int = BROADCAST_MAX_ROWS, find_hot: bool = True) -> DataFrame:
     """Join a large table to a keyed dimension without sending a hot key to one task.
 
     A small dimension is broadcast.  Otherwise the keys holding more than
     ``min_rows`` large-side rows are found; their rows join a broadcast of
     just those dimension rows, and the remaining rows join by shuffle.  The
     union equals ``large.join(small, large_key == small_key, how)`` for
-    'inner', 'left', 'left_semi' and 'left_anti'.
+    'inner', 'left', 'left_semi' and 'left_anti'.  ``find_hot=False`` skips the
+    search when the large side is already aggregated per key.
     """
     def condition(left: DataFrame, right: DataFrame):
         return left[large_key] == right[small_key]
@@ -92,7 +93,7 @@ def join_splitting_hot_keys(large: DataFrame, small: DataFrame, large_key: str,
     if is_small(small, max_rows):
         right = F.broadcast(small)
         return large.join(right, condition(large, right), how)
-    hot = hot_keys(large, large_key, min_rows)
+    hot = hot_keys(large, large_key, min_rows) if find_hot else []
     if not hot:
         return large.join(small, condition(large, small), how)
     is_hot = F.col(large_key).isin(hot)

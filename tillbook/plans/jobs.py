@@ -246,7 +246,7 @@ def net_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_monthly_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly mart with the customer's current channel added to the grain."""
     m = _model(spark, tables_dir)
-    channels = reports._with_customer(m.enriched, m.current_customers, ["channel"])
+    channels = reports.with_customer(m.enriched, m.current_customers, ["channel"], per_customer=False)
     return marts.revenue_monthly(channels, extra_keys=["channel"])
 
 

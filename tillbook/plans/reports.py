@@ -42,10 +42,16 @@ def _exact_share(value: Column, *partition: str) -> Column:
     return F.try_divide(value.cast(WIDE), total.cast(WIDE))
 
 
-def _with_customer(df: DataFrame, customers: DataFrame, columns: list[str], how: str = "left") -> DataFrame:
-    """Join customer attributes onto rows keyed by ``customer_id`` (hot customers split off)."""
+def with_customer(df: DataFrame, customers: DataFrame, columns: list[str], how: str = "left",
+                   per_customer: bool = True) -> DataFrame:
+    """Join customer attributes onto rows keyed by ``customer_id``.
+
+    ``per_customer`` says the rows are already aggregated per customer (and
+    perhaps a few more keys), so no key can be hot; otherwise hot customers
+    are split off.
+    """
     attrs = customers.select(F.col("customer_id").alias("_c_id"), *columns)
-    return join_splitting_hot_keys(df, attrs, "customer_id", "_c_id", how).drop("_c_id")
+    return join_splitting_hot_keys(df, attrs, "customer_id", "_c_id", how, find_hot=not per_customer).drop("_c_id")
 
 
 def kpi_overview(fact: DataFrame, years=None) -> DataFrame:
@@ -99,7 +105,7 @@ def revenue_breakdown(fact: DataFrame, current_customers: DataFrame, years=None)
     fact = _keep_years(fact, years)
     region = fact.groupBy(F.col("region").alias("value")).agg(F.sum("revenue_net").alias("_net"))
     category = fact.groupBy(F.col("category").alias("value")).agg(F.sum("revenue_net").alias("_net"))
-    per_customer = _with_customer(revenue_per_customer_id(fact), current_customers, ["channel"])
+    per_customer = with_customer(revenue_per_customer_id(fact), current_customers, ["channel"])
     channel = per_customer.groupBy(F.col("channel").alias("value")).agg(F.sum("_net").alias("_net"))
     parts = [
         region.select(F.lit("region").alias("dimension"), "value", "_net"),
@@ -161,7 +167,7 @@ def weekday_weekend_split(fact: DataFrame, calendar: DataFrame, years=None) -> D
 
 def channel_by_month(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     fact = _keep_years(fact, years)
-    per_customer = _with_customer(
+    per_customer = with_customer(
         revenue_per_customer_id(fact, "order_year", "order_month"), current_customers, ["channel"]
     )
     agg = per_customer.groupBy("order_year", "order_month", "channel").agg(F.sum("_net").alias("_net"))
@@ -174,7 +180,7 @@ def channel_by_month(fact: DataFrame, current_customers: DataFrame, years=None)
 
 def channel_by_region(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     fact = _keep_years(fact, years)
-    per_customer = _with_customer(revenue_per_customer_id(fact, "region"), current_customers, ["channel"])
+    per_customer = with_customer(revenue_per_customer_id(fact, "region"), current_customers, ["channel"])
     agg = per_customer.groupBy("region", "channel").agg(F.sum("_net").alias("_net"))
     return agg.select(
         "region", "channel",
@@ -272,7 +278,7 @@ def segment_split(fact: DataFrame, current_customers: DataFrame, years=None) ->
     """Revenue, share, transactions and order value per customer segment."""
     fact = _keep_years(fact, years)
     per_tx = fact.groupBy("customer_id", "transaction_id").agg(F.sum("revenue_net").alias("_net"))
-    lines = _with_customer(per_tx, current_customers, ["segment"])
+    lines = with_customer(per_tx, current_customers, ["segment"], per_customer=False)
     agg = lines.groupBy("segment").agg(
         F.sum("_net").alias("_net"), F.count_distinct("transaction_id").alias("transactions")
     )
@@ -303,7 +309,7 @@ def customer_acquisition(current_customers: DataFrame) -> DataFrame:
 def revenue_per_customer(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     """Revenue per active customer by the customer's own region."""
     fact = _keep_years(fact, years)
-    lines = _with_customer(revenue_per_customer_id(fact), current_customers, ["region"], "inner")
+    lines = with_customer(revenue_per_customer_id(fact), current_customers, ["region"], "inner")
     agg = lines.groupBy("region").agg(
         F.sum("_net").alias("_net"), F.count_distinct("customer_id").alias("active_customers")
     )
@@ -317,7 +323,7 @@ def revenue_per_customer(fact: DataFrame, current_customers: DataFrame, years=No
 
 def channel_by_loyalty(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
     fact = _keep_years(fact, years)
-    lines = _with_customer(revenue_per_customer_id(fact), current_customers, ["tier", "channel"], "inner")
+    lines = with_customer(revenue_per_customer_id(fact), current_customers, ["tier", "channel"], "inner")
     agg = lines.groupBy("tier", "channel").agg(
         F.count_distinct("customer_id").alias("customers"), F.sum("_net").alias("_net")
     )
