@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.landing import filesystem_for
+
 # Largest dimension broadcast to every task (rows).
 BROADCAST_MAX_ROWS = 200_000
 
@@ -24,11 +26,9 @@ _PROBED: dict[tuple, bool] = {}
 
 def _input_fingerprint(df: DataFrame) -> tuple:
     """The input files of ``df`` with their size and modification time (metadata only)."""
-    from tillbook.sources.landing import _filesystem
-
     out = []
     for uri in sorted(df.inputFiles()):
-        filesystem, path = _filesystem(uri)
+        filesystem, path = filesystem_for(uri)
         info = filesystem.get_file_info(path)
         out.append((uri, info.size, info.mtime_ns))
     return tuple(out)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.dedupe import latest_per_key
 from tillbook.session import join_path
-from tillbook.sources.landing import _filesystem
+from tillbook.sources.landing import filesystem_for
 
 MERGED_COLUMNS = [
     "transaction_id", "order_date", "product_id", "customer_id", "store_id", "quantity",
@@ -52,7 +52,7 @@ class MergeTarget:
     def _commits(self) -> list[dict]:
         from pyarrow import fs
 
-        filesystem, base = _filesystem(join_path(self.folder, "commits"))
+        filesystem, base = filesystem_for(join_path(self.folder, "commits"))
         if filesystem.get_file_info(base).type == fs.FileType.NotFound:
             return []
         out = []
@@ -76,7 +76,7 @@ class MergeTarget:
         return self.spark.read.parquet(self._state_path(commit["version"]))
 
     def _commit(self, version: int, last_batch: str) -> None:
-        filesystem, base = _filesystem(join_path(self.folder, "commits"))
+        filesystem, base = filesystem_for(join_path(self.folder, "commits"))
         filesystem.create_dir(base, recursive=True)
         temporary = f"{base}/.{version}.json.tmp"
         with filesystem.open_output_stream(temporary) as stream:
@@ -84,7 +84,7 @@ class MergeTarget:
         filesystem.move(temporary, f"{base}/{version}.json")
 
     def _remove(self, version: int) -> None:
-        filesystem, path = _filesystem(self._state_path(version))
+        filesystem, path = filesystem_for(self._state_path(version))
         filesystem.delete_dir(path)
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import enrich
-from tillbook.plans import analytics, marts, reports
+from tillbook.functions import labels, text
+from tillbook.functions.money import money, ratio
+from tillbook.operators import enrich, staging
+from tillbook.plans import analytics, marts, models, reports
 from tillbook.plans.model import RetailModel
 from tillbook.session import join_path, shared_work_dir
 
@@ -42,12 +44,10 @@ def clean_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
     raw = m.raw.sales_txn.where(F.col("TransactionID").isNotNull())
-    from tillbook.functions.labels import normalize_discount as norm
-
     return raw.select(
         F.col("TransactionID").alias("transaction_id"),
         F.col("DiscountPct").alias("raw_discount"),
-        norm(F.col("DiscountPct")).alias("discount"),
+        labels.normalize_discount(F.col("DiscountPct")).alias("discount"),
     )
 
 
@@ -56,10 +56,8 @@ def derive_return_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remap_store_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillbook.operators.staging import remap_city
-
     m = _model(spark, tables_dir)
-    stores = remap_city(m.raw.store_master.where(F.col("StoreID").isNotNull()), m.raw.city_remap)
+    stores = staging.remap_city(m.raw.store_master.where(F.col("StoreID").isNotNull()), m.raw.city_remap)
     return stores.select(
         F.col("StoreID").alias("store_id"),
         F.col("City").alias("city_raw"),
@@ -87,10 +85,8 @@ def line_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discount_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillbook.functions.labels import discount_band as band
-
     return _model(spark, tables_dir).sales.select(
-        "transaction_id", "discount", band(F.col("discount")).alias("discount_band")
+        "transaction_id", "discount", labels.discount_band(F.col("discount")).alias("discount_band")
     )
 
 
@@ -284,8 +280,6 @@ def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and standardized email, region, category and store type values."""
-    from tillbook.functions import text
-
     m = _model(spark, tables_dir)
     specs = [
         (m.raw.customer_master, "customer_master", "CustomerID", "Email", text.standard_email),
@@ -309,17 +303,13 @@ def standardize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillbook.functions.labels import channel_type as group
-
     return _model(spark, tables_dir).customers.select(
-        "customer_id", "channel", group(F.col("channel")).alias("channel_type")
+        "customer_id", "channel", labels.channel_type(F.col("channel")).alias("channel_type")
     )
 
 
 def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List price minus cost per product, in money and as a fraction of list price."""
-    from tillbook.functions.money import money, ratio
-
     raw = _model(spark, tables_dir).raw.product_catalog.where(F.col("ProductID").isNotNull())
     priced = raw.select(
         F.col("ProductID").alias("product_id"),
@@ -338,8 +328,6 @@ def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def return_risk_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the return model on earlier lines, save it, and score the later lines."""
-    from tillbook.plans import models
-
     m = _model(spark, tables_dir)
     model_dir = model_dir or shared_work_dir(spark, "models", "return_risk")
     scored, _ = models.return_risk(m.enriched, m.current_customers, model_dir)
@@ -347,14 +335,10 @@ def return_risk_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
 
 def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillbook.plans import models
-
     return models.customer_segments(_model(spark, tables_dir).fact)
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tillbook.plans import models
-
     return models.monthly_forecast(_model(spark, tables_dir).fact)
 
 

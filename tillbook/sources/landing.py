@@ -46,7 +46,7 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def _filesystem(uri: str):
+def filesystem_for(uri: str):
     """A pyarrow filesystem and the path inside it for a folder or file URI."""
     from pyarrow import fs
 
@@ -67,7 +67,7 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
     """
     from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     info = filesystem.get_file_info(base)
     if info.type == fs.FileType.NotFound:
         raise FileNotFoundError(root)
@@ -103,7 +103,7 @@ def with_stems(files: DataFrame) -> DataFrame:
 # --- work done inside tasks ---------------------------------------------------
 
 def read_bytes(uri: str) -> bytes:
-    filesystem, path = _filesystem(uri)
+    filesystem, path = filesystem_for(uri)
     with filesystem.open_input_stream(path) as stream:
         return stream.read()
 
@@ -222,7 +222,7 @@ def write_table_file(table, folder_uri: str) -> None:
     """Write an Arrow table as ``<folder>/part-00000.parquet`` via a hidden temporary file."""
     import pyarrow.parquet as pq
 
-    filesystem, folder = _filesystem(folder_uri)
+    filesystem, folder = filesystem_for(folder_uri)
     filesystem.create_dir(folder, recursive=True)
     final = folder.rstrip("/") + "/part-00000.parquet"
     temporary = folder.rstrip("/") + "/.part-00000.parquet.tmp"
@@ -278,7 +278,7 @@ def _parquet_meta_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     for batch in batches:
         out = []
         for name, uri in zip(batch["table_name"], batch["path"]):
-            filesystem, path = _filesystem(uri)
+            filesystem, path = filesystem_for(uri)
             dataset = ds.dataset(path, filesystem=filesystem, format="parquet")
             out.append((name, dataset.count_rows(), len(dataset.schema.names)))
         yield pd.DataFrame(out, columns=["table_name", "rows", "columns"])
@@ -292,7 +292,7 @@ def parquet_tables(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyarrow import fs
 
-    filesystem, base = _filesystem(folder)
+    filesystem, base = filesystem_for(folder)
     if filesystem.get_file_info(base).type == fs.FileType.NotFound:
         raise FileNotFoundError(folder)
     entries = [

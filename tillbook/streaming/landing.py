@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.landing import _filesystem, decode, header_of, parse_csv, read_bytes
+from tillbook.sources.landing import filesystem_for, decode, header_of, parse_csv, read_bytes
 from tillbook.sources.raw import SALE_LINE_COLUMNS
 
 # The source runs in Python workers (planning and reading); pickling this
@@ -52,7 +52,7 @@ def _listing(root: str) -> list[tuple[int, str, str]]:
     """(modification time in ns, relative path, uri) of every file below ``root``, in order."""
     from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     if filesystem.get_file_info(base).type == fs.FileType.NotFound:
         return []
     base = base.rstrip("/")
