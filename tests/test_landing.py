@@ -93,3 +93,26 @@ def test_ingest_twice_same_rows_newer_stamp(spark, folder):
     assert [r.loaded_at for r in stamps] == [dt.datetime(2025, 1, 2)]
     with pytest.raises(RuntimeError):
         warehouse.ingest_landing(spark, folder, work, schema="landing_raw", strict=True)
+
+
+def test_table_replace_round_trip(spark, small_tables):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillbook.plans import warehouse_jobs
+    from tillbook.sources.raw import RAW_TABLES, read_raw
+
+    location = tempfile.mkdtemp(prefix="tillbook-raw-")
+    for now in [dt.datetime(2025, 4, 1, 6), dt.datetime(2025, 4, 2, 6)]:
+        status = {r.table_name: r for r in warehouse_jobs.table_replace(spark, small_tables, "raw_round", now, location).collect()}
+        for name in RAW_TABLES:
+            source = read_raw(spark, small_tables, name)
+            assert status[name].status == "ok" and status[name].rows == source.count()
+            back = spark.table(f"raw_round.{name}")
+            assert back.select("loaded_at").distinct().collect()[0][0] == now
+            cols = [c for c in source.columns if c != "loaded_at"]
+            assert back.select(cols).exceptAll(source.select(cols)).count() == 0
+            assert source.select(cols).exceptAll(back.select(cols)).count() == 0
+    stamped = warehouse_jobs.load_stamp(spark, small_tables, dt.datetime(2025, 1, 1))
+    assert stamped.where(F.col("loaded_at") != F.lit(dt.datetime(2025, 1, 1))).count() == 0
