@@ -85,3 +85,15 @@ def test_hot_key_split_join_equals_plain_join(spark):
         split = join_splitting_hot_keys(big, dim, "k", "dk", how, min_rows=10, max_rows=1)
         plain = big.join(dim, big["k"] == dim["dk"], how)
         assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect())), how
+
+
+def test_beyond_counts_bucket_path_equals_window_path(spark, monkeypatch):
+    import tillbook.operators.ranking as ranking
+
+    values = [i % 97 for i in range(3000)] + [5] * 1500
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    few = {r.v: r.n_beyond for r in ranking.strictly_beyond_counts(df, "v", "greater").collect()}
+    monkeypatch.setattr(ranking, "FEW_VALUES", 10)
+    many = {r.v: r.n_beyond for r in ranking.strictly_beyond_counts(df, "v", "greater", buckets=8).collect()}
+    assert few == many
+    assert few[5] == sum(1 for x in values if x > 5)

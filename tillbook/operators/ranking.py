@@ -5,7 +5,8 @@ scores that compare each row with all others ("how many customers have a
 strictly smaller value") the count is computed in three bounded steps:
 
 1. collapse the input to its distinct values with their multiplicities (an
-   aggregate, so a value repeated by a third of the rows is one row);
+   aggregate, so a value repeated by a third of the rows is one row); when a
+   probe proves there are few of them, one window over them finishes the job;
 2. cut the value range into buckets at approximate quantiles of the distinct
    values (a few hundred boundaries reach the driver) and total the
    multiplicities per bucket, giving exact offsets with a window over the
@@ -22,7 +23,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import is_small
+
 BUCKETS = 256
+# Up to this many distinct values are ranked with a single window.
+FEW_VALUES = 200_000
 
 
 def _bucket_of(value: Column, bounds: list) -> Column:
@@ -43,6 +48,12 @@ def strictly_beyond_counts(df: DataFrame, value: str, direction: str = "less",
         raise ValueError(direction)
     mass = F.count(F.lit(1)) if weight is None else F.sum(weight)
     distinct = df.where(F.col(value).isNotNull()).groupBy(value).agg(mass.alias("_m"))
+    order = F.col(value).asc() if direction == "less" else F.col(value).desc()
+    if is_small(distinct, FEW_VALUES):
+        # Few distinct values (a proven bound): one window over them is cheap.
+        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        total = F.coalesce(F.sum("_m").over(before), F.lit(0))
+        return distinct.select(value, (total.cast("bigint") if weight is None else total).alias("n_beyond"))
     sortable = F.col(value).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(distinct.select(sortable.alias("_v")).approxQuantile("_v", probs, 0.001)))
