@@ -53,7 +53,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "city_remap": _schema(("placeholder", _S), ("city", _S)),
 }
 
-# The four tables the load step replaces; city_remap is reference data.
+# The four tables the load step replaces; city_remap is a lookup table.
 RAW_TABLES = ["sales_txn", "customer_master", "product_catalog", "store_master"]
 
 # The key column of each raw table (its first column).
