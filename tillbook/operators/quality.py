@@ -144,8 +144,8 @@ def _not_null(table: str, *columns: str) -> list[Rule]:
 
 
 # The declared checks of the published model: keys of the raw, staged and
-# intermediate tables, foreign keys of the staged sales, the mart column
-# column rules, and four custom checks.
+# intermediate tables, foreign keys of the staged sales, the column rules
+# of the marts, and four custom checks.
 DECLARED_RULES: list[Rule] = [
     *_keys("raw.customer_master", "CustomerID"),
     *_keys("raw.product_catalog", "ProductID"),
