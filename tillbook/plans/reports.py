@@ -367,8 +367,9 @@ def seasonality(fact: DataFrame, years=None) -> DataFrame:
         .agg(F.sum("revenue_net").alias("_net"))
     )
     in_year = Window.partitionBy("order_year")
-    # revenue / (year total / months) == revenue * months / year total, exactly.
-    scaled = (F.col("_net").cast(WIDE) * F.count(F.lit(1)).over(in_year).cast("decimal(4,0)")).cast(
+    # revenue / (year total / months) == revenue * months / year total, exactly;
+    # months count those with a revenue, as a mean of monthly revenues does.
+    scaled = (F.col("_net").cast(WIDE) * F.count("_net").over(in_year).cast("decimal(4,0)")).cast(
         "decimal(20,2)"
     )
     with_index = monthly.select(

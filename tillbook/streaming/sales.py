@@ -5,11 +5,11 @@ are picked up as they land, oldest first) and keep a checkpoint, so a
 stopped query restarted from the same checkpoint neither loses nor repeats
 rows.
 
-* :func:`start_sales_ingest` stages the lines and drops replayed duplicates.
-  A replay repeats a row exactly, ``loaded_at`` included, so deduplication on
-  all columns with a watermark on ``loaded_at`` finds it while the state only
-  holds the rows of the last few days.  The Parquet file sink commits each
-  micro-batch exactly once.
+* :func:`start_sales_ingest` drops replayed duplicates and stages the lines.
+  A replay repeats a raw row exactly, ``loaded_at`` included, so
+  deduplication on all raw columns with a watermark on ``loaded_at`` finds it
+  while the state only holds the rows of the last few days.  The Parquet
+  file sink commits each micro-batch exactly once.
 * :func:`start_daily_revenue` keeps net revenue and line counts per store and
   day.  No watermark is applied: a line arriving months after its order date
   still updates its day.  The state is one row per store-day, bounded by the
@@ -43,9 +43,13 @@ def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 4)
 
 
 def staged_unique(raw: DataFrame, delay: str = DUPLICATE_DELAY) -> DataFrame:
-    """Staged lines with exact repeats (same values and ``loaded_at``) removed."""
-    staged = clean_sales(raw, keep_loaded_at=True)
-    return staged.withWatermark("loaded_at", delay).dropDuplicates(staged.columns)
+    """Staged lines of the distinct raw rows (exact repeats, ``loaded_at`` included, removed).
+
+    Duplicates are judged on the raw values, so two raw rows that differ only
+    in spelling the staging normalizes (a 15 and a 0.15 discount) both stay.
+    """
+    unique = raw.withWatermark("loaded_at", delay).dropDuplicates(raw.columns)
+    return clean_sales(unique, keep_loaded_at=True)
 
 
 def start_sales_ingest(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
