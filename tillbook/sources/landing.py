@@ -21,6 +21,7 @@ import csv
 import io
 import posixpath
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -225,7 +226,9 @@ def write_table_file(table, folder_uri: str) -> None:
     filesystem, folder = filesystem_for(folder_uri)
     filesystem.create_dir(folder, recursive=True)
     final = folder.rstrip("/") + "/part-00000.parquet"
-    temporary = folder.rstrip("/") + "/.part-00000.parquet.tmp"
+    # One temporary name per attempt, so a speculative or retried attempt of
+    # the same task never writes into another attempt's file.
+    temporary = folder.rstrip("/") + f"/.part-00000.parquet.{uuid.uuid4().hex}.tmp"
     pq.write_table(table, temporary, filesystem=filesystem)
     filesystem.move(temporary, final)
 
