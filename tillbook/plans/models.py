@@ -34,6 +34,7 @@ from tillbook.functions import text
 from tillbook.functions.money import money
 from tillbook.operators.joins import join_splitting_hot_keys
 from tillbook.plans.analytics import customer_summary
+from tillbook.session import ensure_checkpoint_dir
 
 RETURN_SPLIT = dt.date(2024, 7, 1)
 CATEGORICAL = ["category", "store_type", "region", "product_tier", "discount_band", "segment",
@@ -97,7 +98,9 @@ def return_risk(enriched: DataFrame, current_customers: DataFrame, model_dir: st
         "transaction_id", "label",
         vector_to_array("probability")[1].alias("return_probability"),
     )
-    scored = scored.cache()
+    # Scored once: the metrics and the caller read the checkpoint, not the model again.
+    ensure_checkpoint_dir(enriched.sparkSession)
+    scored = scored.checkpoint(eager=True)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="return_probability",
                                               metricName="areaUnderROC")
     stats = scored.agg(F.avg("return_probability").alias("mean_probability"),
