@@ -92,3 +92,21 @@ def test_refresh_after_a_stop_matches_one_run(spark, small_tables):
     assert again == once
     for t, expected in marts_after_restart.items():
         assert rows(spark.table(f"marts.{t}")) == expected
+
+
+def test_publish_uses_trimmed_custom_schemas(spark, small_tables):
+    from tillbook.plans import warehouse_jobs
+    from tillbook.sources.warehouse import schema_name
+
+    assert schema_name("  sales_marts ", "main") == "sales_marts"
+    assert schema_name(None, "main") == "main" and schema_name("   ", "main") == "main"
+    report = warehouse_jobs.publish_layers(
+        spark, small_tables, tempfile.mkdtemp(prefix="tillbook-pub-"),
+        default_schema="main_layer", staging=None, intermediate=" mid ", marts_schema=" custom_marts ",
+    )
+    schemas = {r.object_name: (r.kind, r.schema_name) for r in report.collect()}
+    assert schemas["staging_sales"] == ("view", "main_layer")
+    assert schemas["intermediate_sales"] == ("view", "mid")
+    assert schemas["revenue_fact"] == ("table", "custom_marts")
+    assert spark.table("custom_marts.revenue_monthly").count() == report.where(
+        "object_name = 'revenue_monthly'").first().rows
