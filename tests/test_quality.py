@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from tillbook.operators import quality
 from tillbook.plans import check_jobs
 
