@@ -15,6 +15,7 @@ def test_enrichment_broadcasts_dimensions(spark, small_tables):
     # Products and stores; the city-name join is pruned since no city column is used.
     assert text.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in text
+    assert "Sort [" not in text  # no global sort of the sale lines
     assert "PushedFilters: [IsNotNull(TransactionID)]" in text
 
 
