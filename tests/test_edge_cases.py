@@ -235,3 +235,22 @@ def test_channel_type(spark):
     df = spark.createDataFrame([(" mobile app ",), ("Phone",), ("In-Store",), ("ONLINE",), (None,)], "c string")
     assert [r[0] for r in df.select(channel_type(F.col("c"))).collect()] == [
         "Online", "In-Store", "In-Store", "Online", None]
+
+
+def test_checks_find_the_planted_rows(model):
+    from tillbook.operators import quality
+
+    sales, enriched = model["sales"], model["enriched"]
+    orphans_product = quality.orphan_rows(sales, "product_id", model["products"], "product_id")
+    orphans_store = quality.orphan_rows(sales, "store_id", model["stores"], "store_id")
+    assert [r.transaction_id for r in orphans_product.collect()] == ["x5"]
+    assert [r.transaction_id for r in orphans_store.collect()] == ["x5"]
+    out_of_range = sales.where((F.col("discount") < 0) | (F.col("discount") > 1))
+    assert [r.transaction_id for r in out_of_range.collect()] == ["x7"]
+    negative = marts.revenue_fact(enriched).where(F.col("revenue_net") < 0)
+    assert [r.transaction_id for r in negative.collect()] == ["x7"]
+    costly = enriched.where(F.col("cost_price") >= F.col("unit_price")).select("product_id").distinct()
+    assert [r.product_id for r in costly.collect()] == ["p2"]
+    buyers = marts.revenue_fact(enriched).select("customer_id").distinct()
+    idle = model["customers"].select("customer_id").distinct().join(buyers, "customer_id", "left_anti")
+    assert [r.customer_id for r in idle.collect()] == ["c5"]
