@@ -8,7 +8,8 @@ strictly smaller value") the count is computed in three bounded steps:
    aggregate, so a value repeated by a third of the rows is one row); when a
    probe proves there are few of them, one window over them finishes the job;
 2. cut the value range into buckets at approximate quantiles of the distinct
-   values (a few hundred boundaries reach the driver) and total the
+   values, enough of them that each holds about 200k values (the boundaries,
+   one per bucket, reach the driver), and total the
    multiplicities per bucket, giving exact offsets with a window over the
    bucket totals;
 3. within each bucket, a window partitioned by bucket adds the smaller
@@ -55,6 +56,8 @@ def strictly_beyond_counts(df: DataFrame, value: str, direction: str = "less",
         total = F.coalesce(F.sum("_m").over(before), F.lit(0))
         return distinct.select(value, (total.cast("bigint") if weight is None else total).alias("n_beyond"))
     sortable = F.col(value).cast("double")
+    # Enough buckets that each holds about FEW_VALUES distinct values.
+    buckets = max(buckets, -(-distinct.count() // FEW_VALUES))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(distinct.select(sortable.alias("_v")).approxQuantile("_v", probs, 0.001)))
     tagged = distinct.withColumn("_b", _bucket_of(sortable, bounds))
