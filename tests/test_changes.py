@@ -110,3 +110,18 @@ def test_publish_uses_trimmed_custom_schemas(spark, small_tables):
     assert schemas["revenue_fact"] == ("table", "custom_marts")
     assert spark.table("custom_marts.revenue_monthly").count() == report.where(
         "object_name = 'revenue_monthly'").first().rows
+
+
+def test_history_global_sort_path_equals_window_path(spark, odd_tables):
+    records = staging.clean_customers(RetailModel.from_folder(spark, odd_tables).raw.customer_master,
+                                      keep_loaded_at=True)
+    assert rows(history.build_history(records, split_hot=True)) == rows(history.build_history(records, split_hot=False))
+
+
+def test_consecutive_index_is_dense_and_ordered(spark):
+    from tillbook.operators.ranking import consecutive_index
+
+    df = spark.createDataFrame([("a", i % 7) for i in range(500)] + [("b", 3)] * 20, "k string, v int")
+    out = consecutive_index(df.repartition(9), [F.col("k"), F.col("v")], "_i").orderBy("_i").collect()
+    assert [r._i for r in out] == list(range(520))
+    assert [(r.k, r.v) for r in out] == sorted((r.k, r.v) for r in df.collect())

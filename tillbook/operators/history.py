@@ -15,6 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import hot_keys
+from tillbook.operators.ranking import consecutive_index
+from tillbook.session import ensure_checkpoint_dir
+
 ATTRIBUTES = ["customer_name", "segment", "tier", "country", "region", "join_date", "channel"]
 
 HISTORY_COLUMNS = ["customer_id", *ATTRIBUTES, "valid_from", "valid_to", "is_current"]
@@ -27,11 +31,20 @@ def _same_as_previous(window: Window) -> F.Column:
     )
 
 
-def build_history(records: DataFrame) -> DataFrame:
-    """Versions from staged customer rows with ``loaded_at`` (NULL ids are ignored)."""
+def build_history(records: DataFrame, split_hot: bool | None = None) -> DataFrame:
+    """Versions from staged customer rows with ``loaded_at`` (NULL ids are ignored).
+
+    When a customer holds more than a million distinct records (or with
+    ``split_hot=True``), the rows are ordered by a global sort instead of a
+    window per customer, so no customer lands in a single task.
+    """
     distinct = records.where(F.col("customer_id").isNotNull()).select(
         "customer_id", *ATTRIBUTES, "loaded_at"
     ).distinct()
+    if split_hot is None:
+        split_hot = bool(hot_keys(distinct, "customer_id"))
+    if split_hot:
+        return _history_by_global_sort(distinct)
     # Within one load instant the row with the smallest attributes (NULL
     # last) is the current record, so it is placed last.
     tie_order = [F.col(c).desc_nulls_first() for c in ATTRIBUTES]
@@ -58,3 +71,33 @@ def merge_history(history: DataFrame, new_records: DataFrame) -> DataFrame:
     """
     starts = history.select("customer_id", *ATTRIBUTES, F.col("valid_from").alias("loaded_at"))
     return build_history(starts.unionByName(new_records.select("customer_id", *ATTRIBUTES, "loaded_at")))
+
+
+def _order() -> list:
+    return [F.col("customer_id"), F.col("loaded_at").asc()] + [F.col(c).desc_nulls_first() for c in ATTRIBUTES]
+
+
+def _history_by_global_sort(distinct: DataFrame) -> DataFrame:
+    """The same versions computed with a global sort and equi-joins on row positions."""
+    ensure_checkpoint_dir(distinct.sparkSession)
+    rows = consecutive_index(distinct, _order(), "_idx")
+    previous = rows.select(
+        F.col("customer_id").alias("_p_id"), (F.col("_idx") + 1).alias("_p_idx"),
+        *[F.col(c).alias(f"_p_{c}") for c in ATTRIBUTES],
+    )
+    joined = rows.join(
+        previous, (rows["customer_id"] == previous["_p_id"]) & (rows["_idx"] == previous["_p_idx"]), "left"
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in ATTRIBUTES])
+    starts = joined.where(F.col("_p_id").isNull() | ~same).select("customer_id", *ATTRIBUTES, "loaded_at")
+    numbered = consecutive_index(starts, _order(), "_s")
+    following = numbered.select(
+        F.col("customer_id").alias("_n_id"), (F.col("_s") - 1).alias("_n_s"), F.col("loaded_at").alias("valid_to")
+    )
+    versions = numbered.join(
+        following, (numbered["customer_id"] == following["_n_id"]) & (numbered["_s"] == following["_n_s"]), "left"
+    )
+    return versions.select(
+        "customer_id", *ATTRIBUTES, F.col("loaded_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )

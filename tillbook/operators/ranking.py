@@ -85,3 +85,25 @@ def with_beyond_count(df: DataFrame, value: str, out: str, direction: str = "les
     (NULL for a NULL value)."""
     counts = strictly_beyond_counts(df, value, direction).withColumnRenamed("n_beyond", out)
     return df.join(counts, df[value].eqNullSafe(counts[value]), "left").drop(counts[value])
+
+
+def consecutive_index(df: DataFrame, order: list, name: str = "_idx") -> DataFrame:
+    """``df`` sorted by ``order`` with ``name`` = 0, 1, 2, ... in that order.
+
+    The sort is Spark's range-partitioned sort, so a key holding a third of
+    the rows is spread over many tasks.  Each row takes a per-partition
+    position from ``monotonically_increasing_id``; the partition row counts
+    (one row per partition) give exact offsets.  The sorted rows are
+    checkpointed first so the positions never change between uses.
+    """
+    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    sorted_rows = sorted_rows.checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), 33)
+    local = F.col("_mid") - F.shiftleft(part, 33)
+    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: the window over them is bounded by the partition count.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    tagged = sorted_rows.withColumn("_part", part).withColumn("_local", local)
+    indexed = tagged.join(F.broadcast(offsets), "_part")
+    return indexed.select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))
