@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import DEFAULT_AS_OF
 from tillbook.functions.money import count_ratio, money, ratio
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ranking import strictly_beyond_counts, with_beyond_count
 from tillbook.session import ensure_checkpoint_dir
 
@@ -26,11 +27,31 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 100_000
 
 
-def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per month and store region."""
-    return fact.groupBy("order_year", "order_month", "region").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")
-    )
+# Groups whose estimate is below this are counted exactly: with few members a
+# single register collision of the sketch is already several percent.
+EXACT_BELOW = 10_000
+
+
+def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = DISTINCT_RSD,
+                                      exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct buying customers per month and store region.
+
+    Every group gets a HyperLogLog++ estimate; groups estimated below
+    ``exact_below`` are then counted exactly.  Large groups keep the sketch
+    (about 1% relative error), so the error stays far inside 5% everywhere
+    while the exact work is limited to small groups.
+    """
+    keys = ["order_year", "order_month", "region"]
+    estimates = fact.groupBy(*keys).agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("_est")
+    )
+    small = estimates.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    small = broadcast_if_small(small)
+    in_small = fact.join(small, [fact[k].eqNullSafe(small[f"_s_{k}"]) for k in keys], "left_semi")
+    exact = in_small.groupBy(*keys).agg(F.count_distinct("customer_id").cast("double").alias("_exact"))
+    renamed = exact.select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
+    joined = estimates.join(renamed, [estimates[k].eqNullSafe(renamed[f"_e_{k}"]) for k in keys], "left")
+    return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).alias("customers_estimate"))
 
 
 def order_value_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
