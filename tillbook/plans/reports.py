@@ -230,17 +230,17 @@ def category_mix_shift(fact: DataFrame, years=None) -> DataFrame:
 def repeat_customer_rate(fact: DataFrame, years=None) -> DataFrame:
     """Share of each store region's buyers who bought in two or more distinct months."""
     fact = _keep_years(fact, years)
-    periods = (
+    # Two distinct months exist exactly when the earliest and latest differ,
+    # so min and max (combined map-side) replace a distinct count.
+    month = F.col("order_year") * 12 + F.col("order_month")
+    per_buyer = (
         fact.where(F.col("customer_id").isNotNull())
-        .select("region", "customer_id", "order_year", "order_month")
-        .distinct()
-    )
-    per_buyer = periods.groupBy("region", "customer_id").agg(
-        F.count(F.col("order_year")).alias("_periods")
+        .groupBy("region", "customer_id")
+        .agg(F.min(month).alias("_first"), F.max(month).alias("_last"))
     )
     agg = per_buyer.groupBy("region").agg(
         F.count(F.lit(1)).alias("buyers"),
-        F.count_if(F.col("_periods") >= 2).alias("repeat_buyers"),
+        F.count_if(F.col("_last") > F.col("_first")).alias("repeat_buyers"),
     )
     return agg.select(
         "region", "buyers", "repeat_buyers",
