@@ -92,3 +92,21 @@ def test_published_fact_prunes_years(spark, small_tables):
     assert "PartitionFilters: [isnotnull(order_year" in text and "(order_year#" in text
     direct = reports.kpi_overview(RetailModel.from_folder(spark, small_tables).fact, years=2024).first()
     assert kpi.first() == direct
+
+
+def test_jobs_agree_when_dimensions_are_large_and_keys_hot(spark, small_tables, monkeypatch):
+    import tillbook.operators.joins as joins
+    from tillbook.plans import check_jobs
+
+    names = ["revenue_monthly_by_channel", "segment_split", "customer_value_matrix"]
+    normal = {n: spark_rows(getattr(jobs, n)(spark, small_tables)) for n in names}
+    normal["check_relationships"] = spark_rows(check_jobs.check_relationships(spark, small_tables))
+    original = joins.hot_keys
+    # Pretend no side is small enough to broadcast and any customer with more
+    # than five lines is hot, so every customer join takes the split path.
+    monkeypatch.setattr(joins, "is_small", lambda df, max_rows=0: False)
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key, min_rows=0: original(df, key, 5))
+    for n in names:
+        assert compare_rows(spark_rows(getattr(jobs, n)(spark, small_tables)), normal[n]) == [], n
+    split = spark_rows(check_jobs.check_relationships(spark, small_tables))
+    assert compare_rows(split, normal["check_relationships"]) == []
