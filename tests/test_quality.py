@@ -66,3 +66,27 @@ def test_accepted_values_report_text(spark):
     df = spark.createDataFrame([(13, True), (13, None), (None, False), (2, True)], "m int, flag boolean")
     out = quality.accepted_value_violations(df, "t", [("m", list(range(1, 13))), ("flag", [True])]).collect()
     assert sorted((r.column_name, r.value, r.violations) for r in out) == [("flag", "false", 1), ("m", "13", 2)]
+
+
+def test_suite_counts_match_direct_queries(spark, odd_tables):
+    import duckdb
+
+    from tillbook.plans import duckdb_sql
+
+    con = duckdb.connect()
+    for name in ["sales_txn", "customer_master", "product_catalog", "store_master", "city_remap"]:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd_tables}/{name}.parquet')")
+    suite = {(r.table_name, r.column_name, r.check_name): r.failures
+             for r in check_jobs.check_suite(spark, odd_tables).collect()}
+    dup_ids = con.execute("SELECT count(*) FROM (SELECT TransactionID FROM sales_txn WHERE TransactionID IS NOT NULL "
+                          "GROUP BY 1 HAVING count(*) > 1)").fetchone()[0]
+    assert suite[("raw.sales_txn", "TransactionID", "unique")] == dup_ids
+    null_ids = con.execute("SELECT count(*) FROM sales_txn WHERE TransactionID IS NULL").fetchone()[0]
+    assert suite[("raw.sales_txn", "TransactionID", "not_null")] == null_ids
+    orphans = dict(con.execute(f"SELECT column_name, count(*) FROM ({duckdb_sql.CHECK_RELATIONSHIPS_SQL}) GROUP BY 1").fetchall())
+    for column in ["product_id", "customer_id", "store_id"]:
+        assert suite[("staging_sales", column, "relationships")] == orphans.get(column, 0)
+    out_of_range = con.execute(f"SELECT count(*) FROM ({duckdb_sql.CHECK_DISCOUNT_RANGE_SQL})").fetchone()[0]
+    assert suite[("staging_sales", "discount", "discount_range")] == out_of_range
+    negative = con.execute(f"SELECT count(*) FROM ({duckdb_sql.CHECK_NEGATIVE_REVENUE_SQL})").fetchone()[0]
+    assert suite[("revenue_fact", "revenue_net", "no_negative_revenue")] == negative
