@@ -35,3 +35,13 @@ def test_forecast_has_twelve_following_months(spark, small_tables):
     assert len(out) == 12
     assert (out[0].forecast_month.year, out[0].forecast_month.month) == (
         (last.year, last.month + 1) if last.month < 12 else (last.year + 1, 1))
+
+
+def test_segments_and_forecast_repeat_exactly(spark, small_tables):
+    fact = RetailModel.from_folder(spark, small_tables).fact
+    first = sorted(map(tuple, models.customer_segments(fact, k=4, seed=7).collect()))
+    again = sorted(map(tuple, models.customer_segments(fact, k=4, seed=7).collect()))
+    assert first == again
+    f1 = sorted(map(tuple, models.monthly_forecast(fact).collect()))
+    f2 = sorted(map(tuple, models.monthly_forecast(fact).collect()))
+    assert f1 == f2
