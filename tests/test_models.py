@@ -45,3 +45,12 @@ def test_segments_and_forecast_repeat_exactly(spark, small_tables):
     f1 = sorted(map(tuple, models.monthly_forecast(fact).collect()))
     f2 = sorted(map(tuple, models.monthly_forecast(fact).collect()))
     assert f1 == f2
+
+
+def test_return_scores_repeat_exactly(spark, small_tables):
+    m = RetailModel.from_folder(spark, small_tables)
+    first, _ = models.return_risk(m.enriched, m.current_customers)
+    again, _ = models.return_risk(m.enriched, m.current_customers)
+    a = sorted((r.transaction_id, round(r.return_probability, 12)) for r in first.collect())
+    b = sorted((r.transaction_id, round(r.return_probability, 12)) for r in again.collect())
+    assert a == b
