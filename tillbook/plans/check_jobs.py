@@ -19,6 +19,7 @@ def _model(spark: SparkSession, tables_dir: str) -> RetailModel:
 
 
 def raw_tables(m: RetailModel) -> dict[str, DataFrame]:
+    """The four raw tables of a model by name."""
     return {name: m.raw.table(name) for name in RAW_TABLES}
 
 
@@ -84,16 +85,19 @@ def check_freshness(spark: SparkSession, tables_dir: str, now: dt.datetime | Non
 
 
 def check_discount_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged sale lines whose normalized discount lies outside 0 to 1."""
     s = _model(spark, tables_dir).sales
     return s.where((F.col("discount") < 0) | (F.col("discount") > 1)).select("transaction_id", "discount")
 
 
 def check_negative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue fact rows with negative net revenue."""
     f = _model(spark, tables_dir).fact
     return f.where(F.col("revenue_net") < 0).select("transaction_id", "revenue_net")
 
 
 def check_cost_below_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products sold at least once at a unit price no higher than their cost."""
     e = _model(spark, tables_dir).enriched
     return (
         e.where(F.col("product_id").isNotNull() & (F.col("cost_price") >= F.col("unit_price")))
@@ -103,6 +107,7 @@ def check_cost_below_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_transaction_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue fact rows without a transaction id (none when staging works)."""
     f = _model(spark, tables_dir).fact
     return f.where(F.col("transaction_id").isNull()).select(
         "transaction_id", "customer_id", "product_id", "order_date"
@@ -118,6 +123,7 @@ def check_customers_without_sales(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each raw table, repeats and NULL keys included."""
     return quality.row_counts(raw_tables(_model(spark, tables_dir)))
 
 

@@ -26,22 +26,27 @@ def _model(spark: SparkSession, tables_dir: str) -> RetailModel:
 # staging -----------------------------------------------------------------
 
 def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged sale lines: typed, renamed, NULL ids dropped, discounts normalized, return flag derived."""
     return _model(spark, tables_dir).sales
 
 
 def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged customer records with the joined customer name and parsed join date."""
     return _model(spark, tables_dir).customers
 
 
 def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged product records with cost price as money."""
     return _model(spark, tables_dir).products
 
 
 def clean_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged store records with placeholder city names replaced."""
     return _model(spark, tables_dir).stores
 
 
 def normalize_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale line's raw discount next to its normalized fraction."""
     m = _model(spark, tables_dir)
     raw = m.raw.sales_txn.where(F.col("TransactionID").isNotNull())
     return raw.select(
@@ -52,10 +57,12 @@ def normalize_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def derive_return_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale line's return flag, from the exact 'Y' flag or a return date."""
     return _model(spark, tables_dir).sales.select("transaction_id", "return_flag", "is_return")
 
 
 def remap_store_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's raw city next to the city shown after remapping."""
     m = _model(spark, tables_dir)
     stores = staging.remap_city(m.raw.store_master.where(F.col("StoreID").isNotNull()), m.raw.city_remap)
     return stores.select(
@@ -68,29 +75,35 @@ def remap_store_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 # intermediate -------------------------------------------------------------
 
 def customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged customers with their tenure band as of the reference date."""
     return _model(spark, tables_dir).customers_with_tenure
 
 
 def product_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged products with tier rank and the premium flag."""
     return _model(spark, tables_dir).tiered_products
 
 
 def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines joined to products and stores with line economics and timing."""
     return _model(spark, tables_dir).enriched
 
 
 def line_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and net revenue, cost, profit, margin and discount loss per sale line."""
     m = _model(spark, tables_dir)
     return enrich.line_economics(m.sales, m.products)
 
 
 def discount_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale line's normalized discount and its band."""
     return _model(spark, tables_dir).sales.select(
         "transaction_id", "discount", labels.discount_band(F.col("discount")).alias("discount_band")
     )
 
 
 def order_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return status, days to return, order year and month per sale line."""
     return enrich.order_timing(_model(spark, tables_dir).sales)
 
 
@@ -114,126 +127,154 @@ def revenue_fact(spark: SparkSession, tables_dir: str, target: str | None = None
 
 
 def revenue_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly revenue mart by store region and category."""
     return marts.revenue_monthly(_model(spark, tables_dir).enriched)
 
 
 def discount_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, discount loss, profit and margin by month, region, category and band."""
     return marts.discount_impact(_model(spark, tables_dir).enriched)
 
 
 def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime metrics and value tier for every customer, buyers or not."""
     return _model(spark, tables_dir).customer_revenue
 
 
 def customer_value_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's lifetime net revenue and value tier."""
     return marts.value_tiers(_model(spark, tables_dir).customer_revenue)
 
 
 def returns_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned lines with lost revenue and profit and the return-window status."""
     m = _model(spark, tables_dir)
     return marts.returns_detail(m.enriched, m.tiered_products)
 
 
 def customer_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, revenue, means and shares per customer value tier."""
     return marts.customer_value_distribution(_model(spark, tables_dir).customer_revenue)
 
 
 # reports ------------------------------------------------------------------
 
 def kpi_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline revenue, profit, margin, returns, discount loss and shipping for the business."""
     return reports.kpi_overview(_model(spark, tables_dir).fact)
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, transactions and order value per calendar month."""
     return reports.monthly_trend(_model(spark, tables_dir).fact)
 
 
 def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and share by store region, product category and customer channel."""
     m = _model(spark, tables_dir)
     return reports.revenue_breakdown(m.fact, m.current_customers)
 
 
 def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, profit, margin, transactions and return rate per category."""
     return reports.category_performance(_model(spark, tables_dir).fact)
 
 
 def region_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, margin, transactions and return rate per store region."""
     return reports.region_performance(_model(spark, tables_dir).fact)
 
 
 def weekday_weekend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and share on weekdays, weekends and unknown dates."""
     m = _model(spark, tables_dir)
     return reports.weekday_weekend_split(m.fact, m.calendar())
 
 
 def channel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer channel's revenue and share within each month."""
     m = _model(spark, tables_dir)
     return reports.channel_by_month(m.fact, m.current_customers)
 
 
 def channel_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer channel's revenue and share within each store region."""
     m = _model(spark, tables_dir)
     return reports.channel_by_region(m.fact, m.current_customers)
 
 
 def category_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category share of each year's revenue and its change on the year before."""
     return reports.category_mix_shift(_model(spark, tables_dir).fact)
 
 
 def repeat_customer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each region's buyers who bought in two or more months."""
     return reports.repeat_customer_rate(_model(spark, tables_dir).fact)
 
 
 def coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the catalogue, geography and customer base is active."""
     m = _model(spark, tables_dir)
     return reports.coverage_counts(m.fact, m.customers)
 
 
 def segment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, share and order value of business and consumer customers."""
     m = _model(spark, tables_dir)
     return reports.segment_split(m.fact, m.current_customers)
 
 
 def customer_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New customers per join year, years without joiners shown as zero."""
     return reports.customer_acquisition(_model(spark, tables_dir).current_customers)
 
 
 def revenue_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per active customer by the customer's own region."""
     m = _model(spark, tables_dir)
     return reports.revenue_per_customer(m.fact, m.current_customers)
 
 
 def channel_by_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, revenue and channel share within each loyalty tier."""
     m = _model(spark, tables_dir)
     return reports.channel_by_loyalty(m.fact, m.current_customers)
 
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's revenue against the year before."""
     return reports.yoy_growth(_model(spark, tables_dir).fact)
 
 
 def seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue against its year's mean month and the same month a year earlier."""
     return reports.seasonality(_model(spark, tables_dir).fact)
 
 
 def region_category_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, margin, return rate, growth and rank per year, region and category."""
     return reports.region_category_scorecard(_model(spark, tables_dir).fact)
 
 
 def customer_value_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, revenue and order value by segment, customer region and loyalty tier."""
     m = _model(spark, tables_dir)
     return reports.customer_value_matrix(m.fact, m.current_customers)
 
 
 def returns_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns, lost revenue and profit and share of the loss by category and region."""
     return reports.returns_concentration(_model(spark, tables_dir).fact)
 
 
 def dedupe_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of each customer: the latest loaded version."""
     return _model(spark, tables_dir).current_customers
 
 
 def net_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row's gross profit, shipping cost and profit after shipping."""
     return reports.net_profit(_model(spark, tables_dir).fact).select(
         "transaction_id", "gross_profit", "ship_cost", "net_profit"
     )
@@ -249,30 +290,37 @@ def revenue_monthly_by_channel(spark: SparkSession, tables_dir: str) -> DataFram
 # analytics ----------------------------------------------------------------
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month and store region."""
     return analytics.approx_distinct_customers_monthly(_model(spark, tables_dir).fact)
 
 
 def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line count and approximate median and 90th percentile net revenue per category."""
     return analytics.order_value_quantiles(_model(spark, tables_dir).fact)
 
 
 def rolling_store_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily net revenue per store with trailing 7- and 28-day totals."""
     return analytics.rolling_store_revenue(_model(spark, tables_dir).fact)
 
 
 def top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-selling products of each store region and year."""
     return analytics.top_products_by_region(_model(spark, tables_dir).fact)
 
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per buyer, each scored 1 to 5."""
     return analytics.rfm_scores(_model(spark, tables_dir).fact)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase-month cohort buying again in later months."""
     return analytics.cohort_retention(_model(spark, tables_dir).fact)
 
 
 def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and revenue per customer revenue decile with cumulative share."""
     return analytics.customer_pareto(_model(spark, tables_dir).fact)
 
 
@@ -303,6 +351,7 @@ def standardize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's channel grouped as online or in-store."""
     return _model(spark, tables_dir).customers.select(
         "customer_id", "channel", labels.channel_type(F.col("channel")).alias("channel_type")
     )
@@ -335,10 +384,12 @@ def return_risk_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
 
 def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour segments of buying customers from recency, frequency and value."""
     return models.customer_segments(_model(spark, tables_dir).fact)
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue forecast for the twelve months after the last month with sales."""
     return models.monthly_forecast(_model(spark, tables_dir).fact)
 
 
@@ -349,9 +400,11 @@ def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, margin, returns, revenue per square foot and regional rank per store."""
     m = _model(spark, tables_dir)
     return reports.store_performance(m.fact, m.current_stores)
 
 
 def product_abc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products classed A, B or C by the revenue share carried by the products above them."""
     return analytics.product_abc(_model(spark, tables_dir).fact)

@@ -66,6 +66,7 @@ def monthly_measures() -> list[Column]:
 
 
 def finish_monthly(agg: DataFrame, keys: list[str]) -> DataFrame:
+    """Round and name the monthly measures, with margin and return rate."""
     return agg.select(
         *keys,
         "total_transactions",

@@ -131,6 +131,7 @@ def _performance(fact: DataFrame, key: str) -> DataFrame:
 
 
 def category_performance(fact: DataFrame, years=None) -> DataFrame:
+    """Revenue, profit, margin, transactions and return rate per product category."""
     fact = _keep_years(fact, years)
     agg = _performance(fact, "category")
     return agg.select(
@@ -144,6 +145,7 @@ def category_performance(fact: DataFrame, years=None) -> DataFrame:
 
 
 def region_performance(fact: DataFrame, years=None) -> DataFrame:
+    """Revenue, margin, transactions and return rate per store region."""
     fact = _keep_years(fact, years)
     agg = _performance(fact, "region")
     return agg.select(
@@ -166,6 +168,7 @@ def weekday_weekend_split(fact: DataFrame, calendar: DataFrame, years=None) -> D
 
 
 def channel_by_month(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
+    """Each customer channel's revenue and share within each month."""
     fact = _keep_years(fact, years)
     per_customer = with_customer(
         revenue_per_customer_id(fact, "order_year", "order_month"), current_customers, ["channel"]
@@ -179,6 +182,7 @@ def channel_by_month(fact: DataFrame, current_customers: DataFrame, years=None)
 
 
 def channel_by_region(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
+    """Each customer channel's revenue and share within each store region."""
     fact = _keep_years(fact, years)
     per_customer = with_customer(revenue_per_customer_id(fact, "region"), current_customers, ["channel"])
     agg = per_customer.groupBy("region", "channel").agg(F.sum("_net").alias("_net"))
@@ -322,6 +326,7 @@ def revenue_per_customer(fact: DataFrame, current_customers: DataFrame, years=No
 
 
 def channel_by_loyalty(fact: DataFrame, current_customers: DataFrame, years=None) -> DataFrame:
+    """Customers, revenue and channel share within each loyalty tier."""
     fact = _keep_years(fact, years)
     lines = with_customer(revenue_per_customer_id(fact), current_customers, ["tier", "channel"], "inner")
     agg = lines.groupBy("tier", "channel").agg(
@@ -335,6 +340,7 @@ def channel_by_loyalty(fact: DataFrame, current_customers: DataFrame, years=None
 
 
 def yearly_revenue(fact: DataFrame) -> DataFrame:
+    """Net revenue per order year (lines with a year only)."""
     return (
         fact.where(F.col("order_year").isNotNull())
         .groupBy("order_year")
