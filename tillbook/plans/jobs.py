@@ -329,12 +329,16 @@ def customer_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standardize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and standardized email, region, category and store type values."""
     m = _model(spark, tables_dir)
+    def labels_of(canonical_list):
+        return lambda c: text.canonical(c, canonical_list)
+
+    customers, products, stores = m.raw.customer_master, m.raw.product_catalog, m.raw.store_master
     specs = [
-        (m.raw.customer_master, "customer_master", "CustomerID", "Email", text.standard_email),
-        (m.raw.customer_master, "customer_master", "CustomerID", "Region", lambda c: text.canonical(c, text.REGIONS)),
-        (m.raw.product_catalog, "product_catalog", "ProductID", "Category", lambda c: text.canonical(c, text.CATEGORIES)),
-        (m.raw.store_master, "store_master", "StoreID", "Region", lambda c: text.canonical(c, text.REGIONS)),
-        (m.raw.store_master, "store_master", "StoreID", "StoreType", lambda c: text.canonical(c, text.STORE_TYPES)),
+        (customers, "customer_master", "CustomerID", "Email", text.standard_email),
+        (customers, "customer_master", "CustomerID", "Region", labels_of(text.REGIONS)),
+        (products, "product_catalog", "ProductID", "Category", labels_of(text.CATEGORIES)),
+        (stores, "store_master", "StoreID", "Region", labels_of(text.REGIONS)),
+        (stores, "store_master", "StoreID", "StoreType", labels_of(text.STORE_TYPES)),
     ]
     parts = [
         df.where(F.col(key).isNotNull() & F.col(col).isNotNull()).select(
