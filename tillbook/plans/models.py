@@ -27,7 +27,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import text
@@ -42,6 +42,11 @@ CATEGORICAL = ["category", "store_type", "region", "product_tier", "discount_ban
 NUMERIC = ["discount_f", "quantity_f", "log_price", "log_gross", "ship_cost_f", "ship_missing"]
 
 
+def log_amount(amount: Column) -> Column:
+    """log(1 + amount) of a money column, NULL and negative amounts counted as 0."""
+    return F.log1p(F.greatest(F.coalesce(amount.cast("double"), F.lit(0.0)), F.lit(0.0)))
+
+
 def return_features(enriched: DataFrame, current_customers: DataFrame) -> DataFrame:
     """Sale-time features and the return label for every dated sale line."""
     people = current_customers.select(F.col("customer_id").alias("_c_id"), "segment", "channel")
@@ -64,8 +69,8 @@ def return_features(enriched: DataFrame, current_customers: DataFrame) -> DataFr
         F.date_format("order_date", "EEE").alias("weekday"),
         F.coalesce(F.col("discount").cast("double"), F.lit(0.0)).alias("discount_f"),
         F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("quantity_f"),
-        F.log1p(F.greatest(F.coalesce(F.col("unit_price").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_price"),
-        F.log1p(F.greatest(F.coalesce(F.col("revenue_gross").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_gross"),
+        log_amount(F.col("unit_price")).alias("log_price"),
+        log_amount(F.col("revenue_gross")).alias("log_gross"),
         F.coalesce(F.col("ship_cost").cast("double"), F.lit(0.0)).alias("ship_cost_f"),
         F.col("ship_cost").isNull().cast("double").alias("ship_missing"),
         F.col("is_return").cast("double").alias("label"),
