@@ -1,0 +1 @@
+"""Column expressions: money and ratio rounding, business labels, text standardization."""

@@ -1,0 +1 @@
+"""Raw table schemas and readers, the landing folder, and warehouse loading."""

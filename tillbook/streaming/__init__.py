@@ -1,0 +1 @@
+"""Structured Streaming jobs over sale lines and landed CSV files."""
