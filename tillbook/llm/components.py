@@ -17,15 +17,16 @@ def components(links: DataFrame) -> DataFrame:
     fine; an empty table gives an empty result.
     """
     both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
+    rows = both.count()
     names = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-    names = stored(names.withColumn("component", F.least("node", "component")), "components")
+    names = stored(names.withColumn("component", F.least("node", "component")), "components", rows)
     while True:
         near = both.join(names.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         step = names.join(near, "node").withColumn("to", F.least("component", "near"))
         leap = names.select(F.col("node").alias("to"), F.col("component").alias("beyond"))
         step = stored(step.join(leap, "to").select(
             "node", F.least("to", "beyond").alias("component"),
-            (F.least("to", "beyond") != F.col("component")).alias("moved")), "components")
+            (F.least("to", "beyond") != F.col("component")).alias("moved")), "components", rows)
         names = step.select("node", "component")
         if not step.where("moved").limit(1).count():
             return names

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tillbook.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words of a window whose repetition within a text counts; a power of two.
+#: Words of a window whose repetition within a text counts.
 WINDOW = 8
 MIN_WORDS = 20
 #: A line in more distinct documents of one host is boilerplate.
@@ -56,11 +56,12 @@ def _measured(documents: DataFrame, text: str, host: str) -> DataFrame:
         "_words": F.transform(F.regexp_extract_all(body, F.lit(WORD), 0), lambda w: F.xxhash64(w)),
         "_lines": F.split(body, "\n"),
     }).withColumns({"_runs2": _joined_runs("_words", 1), "_full": with_words})
-    length = 2
-    while length < WINDOW:
-        steps = steps.withColumn(f"_runs{2 * length}", _joined_runs(f"_runs{length}", length))
-        length *= 2
-    windows = f"_runs{WINDOW}"
+    half = WINDOW // 2
+    steps = steps.withColumn("_runs4", _joined_runs("_runs2", 2))
+    # A repeated window repeats each half-window in it, so few texts need windows at all.
+    repeats = F.size("_runs4") - F.size(F.array_distinct("_runs4")) > half
+    steps = steps.withColumn("_runs8", F.when(repeats, _joined_runs("_runs4", half)))
+    windows = "_runs8"
     placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     return (
         steps

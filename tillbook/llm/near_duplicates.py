@@ -168,7 +168,8 @@ def _links_between_rest(
     open_bands = named.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
     rest = stored(named.join(open_bands, "band"), "undecided")
     # Nodes that meet in undecided buckets, directly or through others, form a cluster; it is compared in blocks.
-    clusters = components(rest.select(F.col("node").alias("a"), F.col("band").alias("b")))
+    first = rest.groupBy("band").agg(F.min("node").alias("b"))
+    clusters = components(rest.join(first, "band").select(F.col("node").alias("a"), "b"))
     nodes = rest.select("node", "component").distinct().join(clusters.withColumnRenamed("component", "cluster"), "node")
     parts = nodes.groupBy("cluster").agg(F.ceil(F.count("*") * 2 / BLOCK_NODES).cast("int").alias("parts"))
     own = F.pmod(F.hash("node"), F.col("parts"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillbook.llm import (
-    decontamination, line_quality, near_duplicates as near, secret_scan, source_mixing, warc, web_archive,
+    chunk_dedup, decontamination, katz_model, line_quality, near_duplicates as near, secret_scan, source_mixing, suffix_dedup,
+    token_counts, warc, web_archive,
 )
 from tillbook.session import join_path, shared_work_dir
 
@@ -60,3 +63,28 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under the byte-level vocabulary in TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as lines:
+        vocabulary = token_counts.read_vocabulary(lines)
+    return token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document, or an earlier place, already has."""
+    return chunk_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice."""
+    left = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a word-pair model of the others."""
+    return katz_model.score_texts(_table(spark, folder, "documents"))

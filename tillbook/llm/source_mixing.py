@@ -61,6 +61,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     no scale is off one by more than ``TOLERANCE``, or after ``SWEEPS`` sweeps.
     """
     goals = {name: stored(_targets(cells, name, (targets or {}).get(name)), f"target-{name}") for name in DIMENSIONS}
+    rows = cells.count()
     cells = cells.where("tokens > 0").withColumn("weight", F.lit(1.0))
     for _ in range(SWEEPS):
         cells = cells.withColumn("off", F.lit(0.0))
@@ -72,7 +73,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
                 "weight": F.col("weight") * F.col("scale"),
                 "off": F.greatest("off", F.abs(F.col("scale") - 1)),
             }).drop("scale")
-        cells = stored(cells, "raked")
+        cells = stored(cells, "raked", rows)
         if (cells.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
             break
     return cells.drop("off")

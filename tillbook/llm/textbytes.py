@@ -48,7 +48,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+#: A random 64-bit code for each byte value.
+CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -71,7 +72,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each run values[start:end] of 64-bit codes; starts ascend."""
+    """One 64-bit hash for each run values[start:end] of 64-bit codes."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     forward, backward = _power_tables(len(values) + 1)
@@ -111,7 +112,7 @@ class Block(NamedTuple):
         end = np.flatnonzero(inside & (~after | edge[1:])) + 1
         text = np.searchsorted(self.offsets, start, side="right") - 1
         bounds = np.searchsorted(start, self.offsets)
-        return Words(start, end, text, hash_spans(_CODES[data], start, end), bounds)
+        return Words(start, end, text, hash_spans(CODES[data], start, end), bounds)
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
