@@ -23,14 +23,18 @@ def test_ingest_restart_drops_replays_only(spark):
     # Made-up sale lines: an exact replay, and a later version of T2 with a return.
     first = [line("T1", 1, "S1", 10.0, t1), line("T1", 1, "S1", 10.0, t1), line("T2", 1, "S2", 5.0, t1),
              line(None, 1, "S1", 1.0, t1)]
+    # T4 was loaded long before the newest row seen, and still counts.
     later = [line("T2", 1, "S2", 5.0, t2), line("T3", 2, "S1", 7.5, t2)]
+    late = [line("T4", 2, "S1", 3.0, t1), line("T3", 2, "S1", 7.5, t2)]
     target, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     wave(spark, src, "w1", first)
     sales.start_sales_ingest(spark, src, target, ck).awaitTermination()
     wave(spark, src, "w2", later)
     sales.start_sales_ingest(spark, src, target, ck).awaitTermination()
+    wave(spark, src, "w3", late)
+    sales.start_sales_ingest(spark, src, target, ck).awaitTermination()
     got = sorted((r.transaction_id, r.loaded_at) for r in spark.read.parquet(target).collect())
-    assert got == [("T1", t1), ("T2", t1), ("T2", t2), ("T3", t2)]
+    assert got == [("T1", t1), ("T2", t1), ("T2", t2), ("T3", t2), ("T4", t1)]
 
 
 def test_daily_revenue_counts_late_lines(spark):
@@ -72,9 +76,12 @@ def test_landing_stream_takes_each_file_once(spark):
     landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
     put("b/later.csv", (header + 'T2,2024-01-02,P2,C2,S2,2,"3",0.1,,Y,1.5\n').encode("latin-1"))
     put("c/copy/_partial.csv", (header + "T1,2024-01-01,P1,C1,S1,1,2.5,NA,,N,\n").encode())
+    # It appears late with an old time stamp.
+    put("a/0.csv", (header + "T0,2024-01-01,P1,C1,S1,1,1.5,NA,,N,\n").encode())
+    os.utime(os.path.join(root, "a/0.csv"), (1_000_000_000, 1_000_000_000))
     landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
     landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
     got = sorted((r.file_path, r.TransactionID, r.UnitPrice) for r in landing_stream.landed_records(spark, target).collect())
-    assert got == [("a/_partial.csv", "T1", 2.5), ("b/later.csv", "T2", 3.0), ("c/copy/_partial.csv", "T1", 2.5)]
+    assert got == [("a/0.csv", "T0", 1.5), ("a/_partial.csv", "T1", 2.5), ("b/later.csv", "T2", 3.0), ("c/copy/_partial.csv", "T1", 2.5)]
     failures = [r.file_path for r in spark.read.parquet(os.path.join(target, "failures")).collect()]
     assert failures == ["a/empty.csv"]

@@ -101,11 +101,15 @@ class MergeTarget:
         self._made.append(version)
 
     def run(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-        """Apply the batches whose id is after the last committed one, in order."""
+        """Apply the batches from the last committed one on, in order.
+
+        The last one is applied again, since more of its rows may have been loaded
+        meanwhile; that changes nothing for the rows it already had.
+        """
         commit = self.last_commit()
         done = None if commit is None else commit["last_batch"]
         for batch_id, batch in batches:
-            if done is not None and batch_id <= done:
+            if done is not None and batch_id < done:
                 continue
             self.apply(batch_id, batch)
         return self.current()

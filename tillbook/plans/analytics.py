@@ -20,39 +20,21 @@ from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ranking import strictly_beyond_counts, with_beyond_count
 from tillbook.session import ensure_checkpoint_dir
 
-# Relative standard deviation of the HyperLogLog++ sketch used for cheap
-# distinct counts; 1% keeps every group well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the registers of a distinct-count sketch.
+SKETCH_BITS = 14
 # Accuracy of percentile_approx: rank error at most 1/accuracy of a group.
 QUANTILE_ACCURACY = 100_000
 
 
-# Groups whose estimate is below this are counted exactly: with few members a
-# single register collision of the sketch is already several percent.  Above
-# it the sketch's error was at most 1.9% on the test tables.
-EXACT_BELOW = 1_000
-
-
-def approx_distinct_customers_monthly(fact: DataFrame, rsd: float = DISTINCT_RSD,
-                                      exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_customers_monthly(fact: DataFrame, log2_registers: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct buying customers per month and store region.
 
-    Every group gets a HyperLogLog++ estimate; groups estimated below
-    ``exact_below`` are then counted exactly.  Large groups keep the sketch
-    (about 1% relative error), so the error stays far inside 5% everywhere
-    while the exact work is limited to small groups.
+    One HyperLogLog sketch per group in a single pass; with 2**14 registers the
+    standard error is below 1%, and small groups are counted almost exactly.
     """
-    keys = ["order_year", "order_month", "region"]
-    estimates = fact.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("_est")
-    )
-    small = estimates.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    small = broadcast_if_small(small)
-    in_small = fact.join(small, [fact[k].eqNullSafe(small[f"_s_{k}"]) for k in keys], "left_semi")
-    exact = in_small.groupBy(*keys).agg(F.count_distinct("customer_id").cast("double").alias("_exact"))
-    renamed = exact.select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
-    joined = estimates.join(renamed, [estimates[k].eqNullSafe(renamed[f"_e_{k}"]) for k in keys], "left")
-    return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).alias("customers_estimate"))
+    sketch = F.hll_sketch_agg("customer_id", F.lit(log2_registers))
+    return fact.groupBy("order_year", "order_month", "region").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("customers_estimate"))
 
 
 def order_value_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -131,10 +131,12 @@ def load_return_model(model_dir: str) -> PipelineModel:
 
 def customer_segments(fact: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """K-means segment of each buying customer from scaled log recency, frequency and value."""
-    summary = customer_summary(fact).where(F.col("recency_days").isNotNull())
+    summary = customer_summary(fact)
+    # A buyer without a dated line counts as the longest absent one.
+    oldest = summary.agg(F.max("recency_days")).first()[0] or 0
     feats = summary.select(
         "customer_id", "recency_days", "frequency", "monetary",
-        F.log1p(F.greatest(F.col("recency_days").cast("double"), F.lit(0.0))).alias("r"),
+        F.log1p(F.greatest(F.coalesce("recency_days", F.lit(oldest)).cast("double"), F.lit(0.0))).alias("r"),
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("m"),
     )

@@ -19,12 +19,14 @@ from __future__ import annotations
 
 import csv
 import io
+import logging
 import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -183,8 +185,11 @@ def _sale_line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
             text, _ = decode(read_bytes(uri))
             if header_of(text) != SALE_LINE_COLUMNS:
                 continue
-            table = parse_csv(text)
-            frame = table.to_pandas()
+            try:
+                frame = parse_csv(text).to_pandas()
+            except pa.ArrowInvalid as exc:  # the conversion reports such a file as failed
+                logging.getLogger(__name__).warning("%s is not readable as CSV: %s", rel, exc)
+                continue
             frame.insert(0, "file_path", rel)
             yield frame[["file_path"] + SALE_LINE_COLUMNS]
 
@@ -244,7 +249,7 @@ def _convert_batches(out_dir: str):
                     write_table_file(table, f"{out_dir.rstrip('/')}/{stem}.parquet")
                     out.append((rel, table.num_rows, "ok", None))
                 except Exception as exc:  # a bad file is reported, the others go on
-                    out.append((rel, None, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+                    out.append((rel, None, "failed", f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["file_path", "rows", "status", "reason"])
 
     return run

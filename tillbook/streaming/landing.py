@@ -2,10 +2,10 @@
 
 Spark's built-in file stream sources skip names starting with '_' or '.',
 and partial exports use such names, so the folder is read through a small
-streaming data source (Spark's Python data source API).  Its offset is the
-position of the newest file taken, in (modification time, path) order; each
-micro-batch covers the files that appeared since, one input partition per
-file, and Spark's offset log records what was taken.  Each file is decoded
+streaming data source (Spark's Python data source API).  A log names every
+file once, when it is first seen, and the offset counts the log's entries; so a
+file is taken however old its time stamp is.  Each micro-batch covers the
+entries since the last one, one input partition per file.  Each file is decoded
 (UTF-8, else latin-1) and parsed in the task; a file that is not a sale-line
 export yields no records, and one that cannot be read yields a failure row
 with its reason instead of stopping the stream.
@@ -65,23 +65,48 @@ def _listing(root: str) -> list[tuple[int, str, str]]:
 
 
 class _LandingReader(DataSourceStreamReader):
-    def __init__(self, root: str):
+    """Hands out every file once, whatever its time or name.
+
+    The files found at each look are written to a log before they are read, one
+    numbered entry each; the stream's offset is the number of the last entry.
+    """
+
+    def __init__(self, root: str, log: str):
         self.root = root
+        self.log = log
+
+    def _entries(self) -> dict[int, list]:
+        from pyarrow import fs
+
+        filesystem, base = filesystem_for(self.log)
+        filesystem.create_dir(base, recursive=True)
+        found = {}
+        for entry in filesystem.get_file_info(fs.FileSelector(base)):
+            if entry.base_name.endswith(".json"):
+                with filesystem.open_input_stream(entry.path) as stream:
+                    found[int(entry.base_name[:-5])] = json.loads(stream.read())
+        return found
 
     def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "path": ""}
+        return {"entry": 0}
 
     def latestOffset(self) -> dict:
-        files = _listing(self.root)
-        if not files:
-            return self.initialOffset()
-        mtime, rel, _ = files[-1]
-        return {"mtime_ns": mtime, "path": rel}
+        entries = self._entries()
+        known = {(mtime, rel) for files in entries.values() for mtime, rel, _ in files}
+        new = [list(file) for file in _listing(self.root) if file[:2] not in known]
+        last = max(entries, default=0)
+        if new:
+            last += 1
+            filesystem, base = filesystem_for(self.log)
+            with filesystem.open_output_stream(f"{base}/{last}.tmp") as stream:
+                stream.write(json.dumps(new).encode())
+            filesystem.move(f"{base}/{last}.tmp", f"{base}/{last}.json")
+        return {"entry": last}
 
     def partitions(self, start: dict, end: dict):
-        lo = (start["mtime_ns"], start["path"])
-        hi = (end["mtime_ns"], end["path"])
-        return [_FilePartition(rel, uri) for mtime, rel, uri in _listing(self.root) if lo < (mtime, rel) <= hi]
+        entries = self._entries()
+        return [_FilePartition(rel, uri) for number in range(start["entry"] + 1, end["entry"] + 1)
+                for _, rel, uri in entries[number]]
 
     def read(self, partition: _FilePartition):
         if not partition.rel.endswith(".csv"):
@@ -95,7 +120,7 @@ class _LandingReader(DataSourceStreamReader):
                 return
             table = parse_csv(text)
         except Exception as exc:  # a bad file is recorded; the stream goes on
-            yield ("failed", partition.rel, f"{type(exc).__name__}: {exc}"[:500], *([None] * len(SALE_LINE_COLUMNS)))
+            yield ("failed", partition.rel, f"{type(exc).__name__}: {exc}", *([None] * len(SALE_LINE_COLUMNS)))
             return
         columns = [table.column(c).to_pylist() for c in SALE_LINE_COLUMNS]
         for values in zip(*columns):
@@ -116,12 +141,13 @@ class LandingCsvSource(DataSource):
         return STREAM_SCHEMA
 
     def streamReader(self, schema):
-        return _LandingReader(self.options["path"])
+        return _LandingReader(self.options["path"], self.options["log"])
 
 
-def landing_stream(spark: SparkSession, root: str) -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, log: str) -> DataFrame:
+    """Records of the CSV files below ``root``; the folder ``log`` remembers the files handed out."""
     spark.dataSource.register(LandingCsvSource)
-    return spark.readStream.format("landing_csv").load(root)
+    return spark.readStream.format("landing_csv").option("log", log).load(root)
 
 
 def typed_records(batch: DataFrame) -> DataFrame:
@@ -144,7 +170,8 @@ def start_landing_ingest(spark: SparkSession, root: str, target_dir: str, checkp
         )
         batch.unpersist()
 
-    writer = landing_stream(spark, root).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    log = checkpoint_dir.rstrip("/") + "-files"
+    writer = landing_stream(spark, root, log).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -6,9 +6,8 @@ stopped query restarted from the same checkpoint neither loses nor repeats
 rows.
 
 * :func:`start_sales_ingest` drops replayed duplicates and stages the lines.
-  A replay repeats a raw row exactly, ``loaded_at`` included, so
-  deduplication on all raw columns with a watermark on ``loaded_at`` finds it
-  while the state only holds the rows of the last few days.  The Parquet
+  A replay repeats a raw row exactly, ``loaded_at`` included, so fingerprints
+  of the rows seen so far find it; there is no cut-off for late rows.  The Parquet
   file sink commits each micro-batch exactly once.
 * :func:`start_daily_revenue` keeps net revenue and line counts per store and
   day.  No watermark is applied: a line arriving months after its order date
@@ -26,9 +25,6 @@ from tillbook.functions.money import money, one
 from tillbook.operators.staging import clean_sales
 from tillbook.sources.raw import RAW_SCHEMAS
 
-# How far behind the newest load a replayed duplicate may still arrive.
-DUPLICATE_DELAY = "7 days"
-
 
 def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 4) -> DataFrame:
     """Raw sale lines as a stream from the Parquet files under ``source_dir``."""
@@ -42,13 +38,18 @@ def sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 4)
     return stream.select([f.name for f in schema.fields])
 
 
-def staged_unique(raw: DataFrame, delay: str = DUPLICATE_DELAY) -> DataFrame:
+def staged_unique(raw: DataFrame) -> DataFrame:
     """Staged lines of the distinct raw rows (exact repeats, ``loaded_at`` included, removed).
 
     Duplicates are judged on the raw values, so two raw rows that differ only
     in spelling the staging normalizes (a 15 and a 0.15 discount) both stay.
+    The state keeps one short fingerprint for each distinct row and never
+    forgets, so a row counts however late it arrives.
     """
-    unique = raw.withWatermark("loaded_at", delay).dropDuplicates(raw.columns)
+    columns = [F.col(c) for c in raw.columns]
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
+    fingerprint = F.struct(F.xxhash64(nulls, *columns), F.xxhash64(*columns, nulls, F.lit(1)))
+    unique = raw.withColumn("_fingerprint", fingerprint).dropDuplicates(["_fingerprint"]).drop("_fingerprint")
     return clean_sales(unique, keep_loaded_at=True)
 
 
