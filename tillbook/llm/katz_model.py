@@ -33,6 +33,8 @@ DISCOUNTED = 5
 FOLDS, HELD_OUT = 7, 2
 #: Bytes of text for each part of the words, and of the word pairs.
 WORD_PART_BYTES, PAIR_PART_BYTES = 64 << 20, 16 << 20
+#: A pair's name within its context has 48 bits.
+_NAME = np.uint64((1 << 48) - 1)
 _START, _END = np.uint64(1), np.uint64(2)
 
 
@@ -143,7 +145,9 @@ def _pair_counts(unigrams: Unigrams):
         sizes = table.column("n").to_pylist()
         read = lambda name, kind: np.concatenate([textblocks.expand(b, n, kind) for b, n in zip(table.column(name).to_pylist(), sizes)])
         contexts = np.concatenate([textblocks.unpack(b, n) for b, n in zip(table.column("contexts").to_pylist(), sizes)])
-        names, counts, word_counts = read("names", np.uint64), read("counts", np.uint32), read("word_counts", np.uint32)
+        names = np.concatenate([np.cumsum(textblocks.expand(b, n, np.uint64), dtype=np.uint64) & _NAME
+                                for b, n in zip(table.column("names").to_pylist(), sizes)])
+        counts, word_counts = read("counts", np.uint32), read("word_counts", np.uint32)
         order = np.lexsort((names, contexts))
         new, new_context = np.ones(len(order), bool), np.ones(len(order), bool)
         new_context[1:] = contexts[order][1:] != contexts[order][:-1]
@@ -218,7 +222,7 @@ def score_texts(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
             "block": pa.array([row["block"]] * len(parts), pa.int64()), "part": pa.array(parts, pa.int64()),
             "n": pa.array([int(c.stop - c.start) for c in cut], pa.int64()),
             "contexts": pa.array([textblocks.pack(context[c]) for c in cut], pa.binary()),
-            "names": pa.array([textblocks.squeeze(name[c]) for c in cut], pa.binary()),
+            "names": pa.array([textblocks.squeeze(np.diff(name[c], prepend=np.uint64(0)) & _NAME) for c in cut], pa.binary()),
             "counts": pa.array([textblocks.squeeze(counts[c]) for c in cut], pa.binary()),
             "word_counts": pa.array([textblocks.squeeze(word_counts[first[c]]) for c in cut], pa.binary())})
 

@@ -17,6 +17,9 @@ from tillbook.llm import textbytes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Texts are packed once and moved several times, so packing them well pays.
+TEXT_LEVEL = 6
+
 
 def pack(values: np.ndarray) -> bytes:
     """Sorted 64-bit values as compressed planes of the bytes of their differences."""
@@ -37,7 +40,7 @@ def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
                 pa.array([block.offsets.tolist()], pa.list_(pa.int64())),
-                pa.array([pa.compress(block.data.tobytes(), codec="zstd", asbytes=True)], pa.binary()),
+                pa.array([pa.Codec("zstd", TEXT_LEVEL).compress(block.data.tobytes(), asbytes=True)], pa.binary()),
             ], ["block", "doc_ids", "offsets", "data"])
 
 
