@@ -20,9 +20,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Different texts under one id, or without an id, are documents of their own.
+    """
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    kept = near_duplicates.near_duplicates(keyed, doc_id="_row").where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

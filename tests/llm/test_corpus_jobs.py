@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tillbook.llm import (
     chunk_dedup, decontamination, katz_model, line_quality, near_duplicates, secret_scan, source_mixing, suffix_dedup,
     token_counts, warc, web_archive,
@@ -59,6 +60,14 @@ def test_near_duplicates_match_all_pairs(documents, rows):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in got)
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    # Invented texts: a copy, two texts under one id, two texts without an id, and a row that repeats.
+    text = {name: " ".join(f"{name}{k}" for k in range(30)) for name in "abcde"}
+    rows = [(2, text["a"]), (1, text["a"]), (3, text["b"]), (3, text["c"]), (None, text["d"]), (None, text["e"]), (3, text["b"])]
+    kept = corpus_pipeline.near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[k] for k in (1, 2, 3, 4, 5)], key=str)
+
+
 def test_repeated_bytes_match_brute_force(documents, rows):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     seen = collections.Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
