@@ -33,6 +33,8 @@ DISCOUNTED = 5
 FOLDS, HELD_OUT = 7, 2
 #: Bytes of text for each part of the words, and of the word pairs.
 WORD_PART_BYTES, PAIR_PART_BYTES = 64 << 20, 16 << 20
+#: Bytes of text in a block; a block names each of its words and pairs once, so larger ones say less in all.
+TEXT_BLOCK_BYTES = 7 << 20
 #: A pair's name within its context has 48 bits.
 _NAME = np.uint64((1 << 48) - 1)
 _START, _END = np.uint64(1), np.uint64(2)
@@ -191,7 +193,7 @@ def score_texts(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     each count.  A null or empty text is just an end.  A row without an id is
     never held out, and repeated rows count as often as they occur.
     """
-    blocks, size = text_blocks(documents, doc_id, text)
+    blocks, size = text_blocks(documents, doc_id, text, TEXT_BLOCK_BYTES)
     word_parts, pair_parts = size // WORD_PART_BYTES + 1, size // PAIR_PART_BYTES + 1
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tillbook.llm.textblocks import in_blocks
+from tillbook.llm.textbytes import BLOCK_BYTES
 from tillbook.session import shared_work_dir
 
 
@@ -28,10 +29,10 @@ def stored(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_blocks(documents: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
-    """The written table of blocks (block, doc_ids, offsets, data), and the bytes of all texts."""
+def text_blocks(documents: DataFrame, doc_id: str, text: str, size: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """The written table of blocks (block, doc_ids, offsets, data) of about ``size`` bytes, and the bytes of all texts."""
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     blocks = stored(documents.mapInArrow(
-        in_blocks, f"block bigint, doc_ids array<{id_type}>, offsets array<bigint>, data binary"), "text-blocks")
+        in_blocks(size), f"block bigint, doc_ids array<{id_type}>, offsets array<bigint>, data binary"), "text-blocks")
     return blocks, blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0

@@ -30,18 +30,21 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return np.cumsum(expand(data, n, np.uint64), dtype=np.uint64)
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts gathered into one row for each block."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for block in textbytes.blocks(batch.column(1)):
-            number += 1
-            ids = batch.column(0).slice(block.first, block.last - block.first)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                pa.array([block.offsets.tolist()], pa.list_(pa.int64())),
-                pa.array([pa.Codec("zstd", TEXT_LEVEL).compress(block.data.tobytes(), asbytes=True)], pa.binary()),
-            ], ["block", "doc_ids", "offsets", "data"])
+def in_blocks(size: int):
+    """Texts gathered into one row for each block of about ``size`` bytes."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for block in textbytes.blocks(batch.column(1), size):
+                number += 1
+                ids = batch.column(0).slice(block.first, block.last - block.first)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                    pa.array([block.offsets.tolist()], pa.list_(pa.int64())),
+                    pa.array([pa.Codec("zstd", TEXT_LEVEL).compress(block.data.tobytes(), asbytes=True)], pa.binary()),
+                ], ["block", "doc_ids", "offsets", "data"])
+
+    return rows
 
 
 def opened(row: dict) -> textbytes.Block:
