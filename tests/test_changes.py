@@ -38,6 +38,36 @@ def test_merge_is_independent_of_batching_and_restartable(spark, small_tables):
     assert rows(again.current()) == expected
 
 
+def test_merge_takes_up_lines_loaded_later_the_same_day(spark, small_tables, tmp_path):
+    from tillbook.plans.change_jobs import incremental_sales_merge
+    from tillbook.sources.raw import read_raw
+
+    raw = read_raw(spark, small_tables, "sales_txn")
+    newest = raw.agg(F.max("loaded_at")).first()[0]
+    early, late = str(tmp_path / "early"), str(tmp_path / "late")
+    raw.where(F.col("loaded_at") < F.lit(newest)).write.parquet(early + "/sales_txn.parquet")
+    # Made up for the test: one more line, loaded a moment after the newest one.
+    extra = raw.where(F.col("TransactionID").isNotNull()).limit(1).withColumns(
+        {"TransactionID": F.lit("late-line"), "loaded_at": F.lit(newest + dt.timedelta(microseconds=1))})
+    raw.unionByName(extra).write.parquet(late + "/sales_txn.parquet")
+    target = str(tmp_path / "target")
+    incremental_sales_merge(spark, early, target)
+    merged = rows(incremental_sales_merge(spark, late, target))
+    assert merged == rows(latest_versions(staged_sales(spark, late)))
+    assert sum(r[0] == "late-line" for r in merged) == 1
+
+
+def test_history_table_holds_exactly_its_versions(spark, small_tables, tmp_path):
+    from tillbook.plans.change_jobs import customer_history_snapshot
+
+    records = staging.clean_customers(RetailModel.from_folder(spark, small_tables).raw.customer_master,
+                                      keep_loaded_at=True)
+    for _ in range(2):  # a second run leaves the same table
+        returned = rows(customer_history_snapshot(spark, small_tables, str(tmp_path)))
+        table = spark.read.parquet(str(tmp_path / "customer_history")).select(history.HISTORY_COLUMNS)
+        assert rows(table) == returned == rows(history.build_history(records))
+
+
 def test_history_current_version_is_the_current_record(spark, odd_tables):
     records = staging.clean_customers(RetailModel.from_folder(spark, odd_tables).raw.customer_master,
                                       keep_loaded_at=True)
@@ -108,6 +138,7 @@ def test_publish_uses_trimmed_custom_schemas(spark, small_tables):
     assert schemas["staging_sales"] == ("view", "main_layer")
     assert schemas["intermediate_sales"] == ("view", "mid")
     assert schemas["revenue_fact"] == ("table", "custom_marts")
+    assert spark.table("mid.intermediate_sales").count() == spark.table("custom_marts.revenue_fact").count()
     assert spark.table("custom_marts.revenue_monthly").count() == report.where(
         "object_name = 'revenue_monthly'").first().rows
 
@@ -125,3 +156,22 @@ def test_consecutive_index_is_dense_and_ordered(spark):
     out = consecutive_index(df.repartition(9), [F.col("k"), F.col("v")], "_i").orderBy("_i").collect()
     assert [r._i for r in out] == list(range(520))
     assert [(r.k, r.v) for r in out] == sorted((r.k, r.v) for r in df.collect())
+
+
+def test_checks_read_the_tables_as_written(spark, small_tables, tmp_path):
+    from tillbook.operators import quality
+    from tillbook.plans import warehouse_jobs
+
+    model = RetailModel.from_folder(spark, small_tables)
+    published = warehouse_jobs.publish(spark, model, str(tmp_path), "checked", None, None, None)
+
+    def failing():
+        suite = quality.run_suite(warehouse_jobs.written_tables(model, published))
+        return {(r.table_name, r.column_name) for r in suite.where("status = 'fail'").collect()}
+
+    before = failing()
+    # Damage a mart on purpose: every day twice.
+    days = spark.table("checked.date_dimension")
+    days.union(days).write.parquet(str(tmp_path / "twice"))
+    spark.read.parquet(str(tmp_path / "twice")).write.mode("overwrite").saveAsTable("checked.date_dimension")
+    assert {table for table, _ in failing() - before} == {"date_dimension"}

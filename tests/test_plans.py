@@ -110,3 +110,16 @@ def test_jobs_agree_when_dimensions_are_large_and_keys_hot(spark, small_tables,
         assert compare_rows(spark_rows(getattr(jobs, n)(spark, small_tables)), normal[n]) == [], n
     split = spark_rows(check_jobs.check_relationships(spark, small_tables))
     assert compare_rows(split, normal["check_relationships"]) == []
+
+
+def test_coverage_reads_the_sales_three_times_at_most(spark, small_tables):
+    text = plan_text(jobs.coverage_counts(spark, small_tables))
+    assert text.split("== Initial Plan ==")[-1].count("sales_txn.parquet") <= 3
+
+
+def test_reports_show_the_chosen_years(spark, small_tables):
+    every = spark_rows(jobs.yoy_growth(spark, small_tables))
+    chosen = jobs.monthly_trend(spark, small_tables, years=[2023])
+    assert len(every) > 1 and 0 < chosen.count() <= 12
+    parts = [jobs.kpi_overview(spark, small_tables, years=[y]).first().revenue for y in (2022, 2023)]
+    assert jobs.kpi_overview(spark, small_tables, years=[2022, 2023]).first().revenue == sum(parts)

@@ -15,6 +15,7 @@ version is committed.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Iterable
 
@@ -115,18 +116,27 @@ class MergeTarget:
         return self.current()
 
 
-def day_batches(staged: DataFrame, days_per_step: int = 92) -> list[tuple[str, DataFrame]]:
-    """Split staged rows (with ``loaded_at``) into batches of whole UTC load days.
+def _midnight(day: dt.date) -> F.Column:
+    return F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86400))
+
+
+def day_batches(staged: DataFrame, days_per_step: int | None = None,
+                since: dt.date | None = None) -> list[tuple[str, DataFrame]]:
+    """Split staged rows (with ``loaded_at``) into batches of whole UTC load days, from ``since`` on.
 
     The list of distinct load days (a calendar, not data) is read on the
-    driver; consecutive days are grouped ``days_per_step`` at a time and each
-    batch is named by its last day.
+    driver.  All pending days form one batch, so the state is rewritten once
+    however many there are; ``days_per_step`` splits them into smaller ones.
+    Each batch is named by its last day.
     """
-    with_day = staged.withColumn("_day", utc_day(F.col("loaded_at")))
-    days = sorted(r["_day"] for r in with_day.select("_day").distinct().collect() if r["_day"] is not None)
+    if since is not None:
+        staged = staged.where(F.col("loaded_at") >= _midnight(since))
+    days = sorted(r[0] for r in staged.select(utc_day(F.col("loaded_at"))).distinct().collect() if r[0] is not None)
+    step = days_per_step or max(len(days), 1)
     batches = []
-    for i in range(0, len(days), days_per_step):
-        first, last = days[i], days[min(i + days_per_step, len(days)) - 1]
-        part = with_day.where((F.col("_day") >= F.lit(first)) & (F.col("_day") <= F.lit(last))).drop("_day")
+    for i in range(0, len(days), step):
+        first, last = days[i], days[min(i + step, len(days)) - 1]
+        part = staged.where(
+            (F.col("loaded_at") >= _midnight(first)) & (F.col("loaded_at") < _midnight(last + dt.timedelta(days=1))))
         batches.append((last.isoformat(), part))
     return batches

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import history, quarantine, staging
-from tillbook.operators.merge import MergeTarget, day_batches
+from tillbook.operators.merge import MergeTarget, day_batches, latest_versions
 from tillbook.plans.model import RetailModel
 from tillbook.session import ensure_checkpoint_dir, join_path, shared_work_dir
 
@@ -33,30 +35,39 @@ def sales_quarantine(spark: SparkSession, tables_dir: str, location: str | None
     return quarantine.per_rule(written)
 
 
-def incremental_sales_merge(spark: SparkSession, tables_dir: str, location: str | None = None,
-                            days_per_step: int = 92) -> DataFrame:
-    """Upsert sale lines batch by batch (by load day) into a current-state table."""
-    location = location or shared_work_dir(spark, "merge")
+def incremental_sales_merge(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Upsert the sale lines of all load days since the last run into a current-state table.
+
+    The last day applied is read again, since more of it may have been loaded meanwhile.
+    """
+    target = MergeTarget(spark, location or shared_work_dir(spark, "merge"))
     m = RetailModel.from_folder(spark, tables_dir)
     staged = staging.clean_sales(m.raw.sales_txn, keep_loaded_at=True)
-    return MergeTarget(spark, location).run(day_batches(staged, days_per_step))
+    commit = target.last_commit()
+    since = None if commit is None else dt.date.fromisoformat(commit["last_batch"])
+    merged = target.run(day_batches(staged, since=since))
+    return latest_versions(staged) if merged is None else merged
 
 
 def customer_history_snapshot(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Build the customer history by merging each month of loads into a history table."""
+    """Build the customer history by merging each month of loads into a history table.
+
+    A month's records meet only the current versions.  Versions that they close
+    are added to the table for good, in a partition named by the month; the
+    versions still current at the end are the partition without one.
+    """
     location = location or shared_work_dir(spark, "history")
     m = RetailModel.from_folder(spark, tables_dir)
     records = staging.clean_customers(m.raw.customer_master, keep_loaded_at=True)
     month = F.date_trunc("month", F.col("loaded_at"))
     months = sorted(r[0] for r in records.select(month).distinct().collect() if r[0] is not None)
     table = join_path(location, "customer_history")
-    current = None
-    for i, start in enumerate(months):
-        batch = records.where(month == F.lit(start))
-        merged = history.build_history(batch) if current is None else history.merge_history(current, batch)
-        path = f"{table}/step={i}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return history.build_history(records)
-    return current.select(history.HISTORY_COLUMNS)
+    current = history.build_history(records.limit(0))
+    for start in months:
+        step = join_path(location, "steps", f"{start:%Y-%m}")
+        history.merge_history(current, records.where(month == F.lit(start))).write.mode("overwrite").parquet(step)
+        merged = spark.read.parquet(step)
+        merged.where("NOT is_current").write.mode("overwrite").parquet(f"{table}/closed_in={start:%Y-%m}")
+        current = merged.where("is_current")
+    current.write.mode("overwrite").parquet(f"{table}/closed_in=__HIVE_DEFAULT_PARTITION__")
+    return spark.read.parquet(table).select(history.HISTORY_COLUMNS)

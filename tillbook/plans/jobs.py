@@ -4,10 +4,13 @@
 ``<name>.parquet`` (sales_txn, customer_master, product_catalog,
 store_master, city_remap).  Each job returns a DataFrame; jobs whose purpose
 is a side effect (writing a table) perform it and return the written result.
+Reports take ``years``, the order years to show (all by default).
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from tillbook.plans import analytics, marts, models, reports
 from tillbook.plans.model import RetailModel
 from tillbook.session import join_path, shared_work_dir
 
+Years = Collection[int] | None
+
 
 def _model(spark: SparkSession, tables_dir: str) -> RetailModel:
     return RetailModel.from_folder(spark, tables_dir)
@@ -159,70 +164,70 @@ def customer_value_distribution(spark: SparkSession, tables_dir: str) -> DataFra
 
 # reports ------------------------------------------------------------------
 
-def kpi_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_overview(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Headline revenue, profit, margin, returns, discount loss and shipping for the business."""
-    return reports.kpi_overview(_model(spark, tables_dir).fact)
+    return reports.kpi_overview(_model(spark, tables_dir).fact, years=years)
 
 
-def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue, transactions and order value per calendar month."""
-    return reports.monthly_trend(_model(spark, tables_dir).fact)
+    return reports.monthly_trend(_model(spark, tables_dir).fact, years=years)
 
 
-def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_breakdown(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue and share by store region, product category and customer channel."""
     m = _model(spark, tables_dir)
-    return reports.revenue_breakdown(m.fact, m.current_customers)
+    return reports.revenue_breakdown(m.fact, m.current_customers, years=years)
 
 
-def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue, profit, margin, transactions and return rate per category."""
-    return reports.category_performance(_model(spark, tables_dir).fact)
+    return reports.category_performance(_model(spark, tables_dir).fact, years=years)
 
 
-def region_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_performance(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue, margin, transactions and return rate per store region."""
-    return reports.region_performance(_model(spark, tables_dir).fact)
+    return reports.region_performance(_model(spark, tables_dir).fact, years=years)
 
 
-def weekday_weekend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_weekend_split(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue and share on weekdays, weekends and unknown dates."""
     m = _model(spark, tables_dir)
-    return reports.weekday_weekend_split(m.fact, m.calendar())
+    return reports.weekday_weekend_split(m.fact, m.calendar(), years=years)
 
 
-def channel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_by_month(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Each customer channel's revenue and share within each month."""
     m = _model(spark, tables_dir)
-    return reports.channel_by_month(m.fact, m.current_customers)
+    return reports.channel_by_month(m.fact, m.current_customers, years=years)
 
 
-def channel_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_by_region(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Each customer channel's revenue and share within each store region."""
     m = _model(spark, tables_dir)
-    return reports.channel_by_region(m.fact, m.current_customers)
+    return reports.channel_by_region(m.fact, m.current_customers, years=years)
 
 
-def category_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_mix_shift(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Category share of each year's revenue and its change on the year before."""
-    return reports.category_mix_shift(_model(spark, tables_dir).fact)
+    return reports.category_mix_shift(_model(spark, tables_dir).fact, years=years)
 
 
-def repeat_customer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repeat_customer_rate(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Share of each region's buyers who bought in two or more months."""
-    return reports.repeat_customer_rate(_model(spark, tables_dir).fact)
+    return reports.repeat_customer_rate(_model(spark, tables_dir).fact, years=years)
 
 
-def coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coverage_counts(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """How much of the catalogue, geography and customer base is active."""
     m = _model(spark, tables_dir)
-    return reports.coverage_counts(m.fact, m.customers)
+    return reports.coverage_counts(m.fact, m.customers, years=years)
 
 
-def segment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segment_split(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue, share and order value of business and consumer customers."""
     m = _model(spark, tables_dir)
-    return reports.segment_split(m.fact, m.current_customers)
+    return reports.segment_split(m.fact, m.current_customers, years=years)
 
 
 def customer_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,42 +235,42 @@ def customer_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.customer_acquisition(_model(spark, tables_dir).current_customers)
 
 
-def revenue_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_per_customer(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue per active customer by the customer's own region."""
     m = _model(spark, tables_dir)
-    return reports.revenue_per_customer(m.fact, m.current_customers)
+    return reports.revenue_per_customer(m.fact, m.current_customers, years=years)
 
 
-def channel_by_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_by_loyalty(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Customers, revenue and channel share within each loyalty tier."""
     m = _model(spark, tables_dir)
-    return reports.channel_by_loyalty(m.fact, m.current_customers)
+    return reports.channel_by_loyalty(m.fact, m.current_customers, years=years)
 
 
-def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yoy_growth(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Each year's revenue against the year before."""
-    return reports.yoy_growth(_model(spark, tables_dir).fact)
+    return reports.yoy_growth(_model(spark, tables_dir).fact, years=years)
 
 
-def seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seasonality(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Each month's revenue against its year's mean month and the same month a year earlier."""
-    return reports.seasonality(_model(spark, tables_dir).fact)
+    return reports.seasonality(_model(spark, tables_dir).fact, years=years)
 
 
-def region_category_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_category_scorecard(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue, margin, return rate, growth and rank per year, region and category."""
-    return reports.region_category_scorecard(_model(spark, tables_dir).fact)
+    return reports.region_category_scorecard(_model(spark, tables_dir).fact, years=years)
 
 
-def customer_value_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_value_matrix(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Customers, revenue and order value by segment, customer region and loyalty tier."""
     m = _model(spark, tables_dir)
-    return reports.customer_value_matrix(m.fact, m.current_customers)
+    return reports.customer_value_matrix(m.fact, m.current_customers, years=years)
 
 
-def returns_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def returns_concentration(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Returns, lost revenue and profit and share of the loss by category and region."""
-    return reports.returns_concentration(_model(spark, tables_dir).fact)
+    return reports.returns_concentration(_model(spark, tables_dir).fact, years=years)
 
 
 def dedupe_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,10 +408,10 @@ def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.calendar_between(sales.agg(F.min("order_date").alias("start"), F.max("order_date").alias("end")))
 
 
-def store_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_performance(spark: SparkSession, tables_dir: str, years: Years = None) -> DataFrame:
     """Revenue, margin, returns, revenue per square foot and regional rank per store."""
     m = _model(spark, tables_dir)
-    return reports.store_performance(m.fact, m.current_stores)
+    return reports.store_performance(m.fact, m.current_stores, years=years)
 
 
 def product_abc(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -256,10 +256,13 @@ def coverage_counts(fact: DataFrame, staged_customers: DataFrame, years=None) ->
     """Distinct transactions, categories, products, countries and regions sold, and
     registered, active customers with revenue per active customer."""
     fact = _keep_years(fact, years)
-    reach = agg_with_distinct_counts(fact, [], [], {
-        "transactions": "transaction_id", "categories": "category", "products": "product_id",
-        "countries": "country", "regions": "region",
-    })
+    # The combinations sold are few; counting on them spares a scan of the fact for each column.
+    sold = fact.select("category", "product_id", "country", "region").distinct()
+    reach = sold.agg(
+        F.count_distinct("category").alias("categories"), F.count_distinct("product_id").alias("products"),
+        F.count_distinct("country").alias("countries"), F.count_distinct("region").alias("regions"),
+    )
+    transactions = fact.agg(F.count_distinct("transaction_id").alias("transactions"))
     registered = staged_customers.select("customer_id").distinct().withColumn("_registered", F.lit(True))
     buyers = revenue_per_customer_id(fact.where(F.col("customer_id").isNotNull())).withColumn(
         "_active", F.lit(True)
@@ -269,7 +272,7 @@ def coverage_counts(fact: DataFrame, staged_customers: DataFrame, years=None) ->
         F.count_if(F.col("_active")).alias("active_customers"),
         F.sum("_net").alias("_net"),
     )
-    both = one_row(reach, people)
+    both = one_row(transactions, reach, people)
     return both.select(
         "transactions", "categories", "products", "countries", "regions",
         "registered_customers",
