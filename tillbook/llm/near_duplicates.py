@@ -116,7 +116,7 @@ def _confirmed(length: int, percent: int):
 
 
 def _linked_within(length: int, percent: int):
-    """Links between different components within a block of texts, by counting shared shingles of all its pairs."""
+    """Pairs of components that are linked within a block of texts, by counting shared shingles of all its pairs."""
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         sets = list(_sets(table.column("text").combine_chunks(), length))
@@ -136,8 +136,7 @@ def _linked_within(length: int, percent: int):
         component = table.column("component").to_numpy()
         alike = 100 * both >= percent * (size[:, None] + size - both)
         a, b = np.nonzero(np.triu(alike & (component[:, None] != component), 1))
-        node = table.column("node").to_numpy()
-        return pa.table({"a": node[a], "b": node[b]})
+        return pa.table({"a": component[a], "b": component[b]})
 
     return links
 
@@ -159,18 +158,17 @@ def _links_to_hubs(members: DataFrame, nodes: DataFrame, texts: DataFrame, lengt
     return stored(full.mapInArrow(_confirmed(length, percent), "a bigint, b bigint"), "links")
 
 
-def _links_between_rest(
-    members: DataFrame, links: DataFrame, texts: DataFrame, length: int, percent: int,
-) -> DataFrame:
-    """Links between nodes that share a bucket but are not yet in one component."""
-    named = members.join(components(links), "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
+def _links_between_rest(members: DataFrame, joined: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links between components, from nodes that share a bucket but are not yet in one component (``joined``)."""
+    named = members.select("band", "node").join(joined, "node")
     open_bands = named.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
     rest = stored(named.join(open_bands, "band"), "undecided")
-    # Nodes that meet in undecided buckets, directly or through others, form a cluster; it is compared in blocks.
-    first = rest.groupBy("band").agg(F.min("node").alias("b"))
-    clusters = components(rest.join(first, "band").select(F.col("node").alias("a"), "b"))
-    nodes = rest.select("node", "component").distinct().join(clusters.withColumnRenamed("component", "cluster"), "node")
+    # Components that meet in undecided buckets, directly or through others, form a cluster; it is compared in blocks.
+    # Linking components, not their nodes, keeps a large group of copies down to a few links.
+    first = rest.groupBy("band").agg(F.min("component").alias("b"))
+    meeting = rest.select("band", F.col("component").alias("a")).distinct().join(first, "band").select("a", "b")
+    clusters = components(meeting).select(F.col("node").alias("component"), F.col("component").alias("cluster"))
+    nodes = rest.select("node", "component").distinct().join(clusters, "component")
     parts = nodes.groupBy("cluster").agg(F.ceil(F.count("*") * 2 / BLOCK_NODES).cast("int").alias("parts"))
     own = F.pmod(F.hash("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -203,8 +201,12 @@ def near_duplicates(
     members = stored(banded.join(shared, "band"), "buckets")
     texts = _texts(documents, nodes.select("node", "doc_id").join(members.select("node").distinct(), "node"), shingle)
     links = _links_to_hubs(members, nodes, texts, shingle, percent)
-    links = links.union(_links_between_rest(members, links, texts, shingle, percent))
-    named = nodes.select("node", "doc_id").join(components(links), "node")
+    joined = stored(members.select("node").distinct().join(components(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")), "joined")
+    wider = components(_links_between_rest(members, joined, texts, shingle, percent))
+    wider = wider.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    joined = joined.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+    named = nodes.select("node", "doc_id").join(joined, "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("node", "component_id")
     alone = nodes.join(named, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
