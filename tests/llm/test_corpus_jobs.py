@@ -119,6 +119,27 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert not any("footer" in r.text for r in kept)
 
 
+def test_boilerplate_is_counted_by_documents(spark):
+    # Invented pages: a menu entry three times on each, a footer larger than the page's own text, and copies in larger number.
+    rng = random.Random(4)
+    footer = " ".join(f"f{k}" for k in range(30))
+    own = lambda n: " ".join(f"w{rng.random()}" for _ in range(n))
+    pages = [(i, f"Read more\n{own(25)}\nRead more\nRead more\n{footer}", "h") for i in range(30)]
+    pages += [(100 + i, f"{own(10)}\n{footer}", "h") for i in range(30)]
+    copied = [own(12) for _ in range(4)]
+    pages += [(200 + i, "\n".join([*copied, footer]), "h") for i in range(90)]
+    near = [own(15) for _ in range(5)]
+    for i in range(90):
+        words = "\n".join(near).split(" ")
+        words[rng.randrange(len(words))] = f"changed{i}"
+        pages.append((300 + i, " ".join(words), "h"))
+    kept = line_quality.clean_documents(spark.createDataFrame(pages, "doc_id int, text string, source string"), max_documents=20).collect()
+    assert {r.doc_id for r in kept} == {p[0] for p in pages if not 100 <= p[0] < 200}
+    assert not any("Read more" in r.text or footer in r.text for r in kept)
+    assert {r.doc_id: r.text for r in kept}.items() >= {p[0]: p[1] for p in pages if p[0] >= 300}.items()
+    assert {r.text for r in kept if 200 <= r.doc_id < 300} == {"\n".join(copied)}
+
+
 def test_raked_weights_meet_the_targets(documents):
     targets = {"source": {"s0": 0.5, "s1": 0.3, "(none)": 0.2}}
     mixed = source_mixing.mix(documents, targets).collect()

@@ -3,9 +3,11 @@
 Lines are normalised and hashed, and for every host the distinct documents that
 hold a line are counted.  Lines above the limit are boilerplate: they are taken
 out, and documents that they leave depleted are rejected.  Copies of one text
-must not turn its own lines into boilerplate, so documents are told apart by
-the smallest hash among their word pairs, which copies and near copies share,
-and at least half of a line's documents must differ by it.
+must not turn its own lines into boilerplate, so documents are told apart by a
+sign that copies and near copies share: a sample of their word pairs is ordered
+by how many documents hold each, and the pair one eighth from the rarest is the
+sign.  A page with that much text of its own has a sign of its own, however
+large its menus and footers are; a copy with a few changed words has not.
 
 Everything is a DataFrame expression.  Counts are summed per task before any
 shuffle, and the join on lines has unique keys on its small side, so adaptive
@@ -24,6 +26,8 @@ WINDOW = 8
 MIN_WORDS = 20
 #: A line in more distinct documents of one host is boilerplate.
 MAX_DOCUMENTS = 100
+#: Word pairs in the sample of a text, and the part of them that may be rare in a near copy.
+SAMPLE, CHANGED = 32, 1 / 8
 ADDED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "boilerplate", "kept"]
 
 
@@ -35,7 +39,7 @@ def _joined_runs(hashes: str, length: int) -> Column:
 
 
 def _measured(documents: DataFrame, text: str, host: str) -> DataFrame:
-    """Every column but the text, the measures of the text, its sign and its lines.
+    """Every column but the text, the measures of the text, a sample of its word pairs and its lines.
 
     Each step is a column of its own, so that Spark computes it once and the
     functions over its elements read it from the row.
@@ -75,32 +79,46 @@ def _measured(documents: DataFrame, text: str, host: str) -> DataFrame:
             F.char_length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
             (F.size("_full") - F.size(F.array_distinct("_full"))).cast("bigint").alias("n_dup_lines"),
             F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("bigint").alias("n_repeat_words"),
-            F.coalesce(F.array_min("_runs2"), F.get("_words", F.lit(0))).alias("_sign"),
+            F.slice(F.array_sort(F.array_distinct(F.coalesce("_runs2", "_words"))), 1, SAMPLE).alias("_pairs"),
             F.filter(keyed_lines, lambda x: x["n"] > 0).alias("_lines"),
         )
     )
 
 
-def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def _signs(pairs: DataFrame) -> DataFrame:
+    """The sign of each document (_row), from its sampled word pairs (_row, pair)."""
+    common = pairs.groupBy("pair").agg(F.count("*").alias("held")).where("held > 1")
+    ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("held", F.lit(1)).alias("held"), "pair")))
+    return (
+        pairs.join(common, "pair", "left").groupBy("_row").agg(ordered.alias("_ordered"))
+        .select("_row", F.get("_ordered", F.floor(F.size("_ordered") * CHANGED).cast("int"))["pair"].alias("_sign"))
+    )
+
+
+def boilerplate_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Keys of the lines that more than ``max_documents`` distinct documents of a host hold."""
+    lines = measured.select("_row", F.explode(F.array_distinct(F.transform("_lines", lambda x: x["key"]))).alias("key"))
+    frequent = lines.groupBy("key").agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_documents).select("key")
+    held = stored(lines.join(frequent, "key"), "frequent-lines")
+    pairs = measured.join(held.select("_row").distinct(), "_row", "left_semi").dropDuplicates(["_row"])
     return (
-        lines.groupBy("key", "_sign").agg(F.count("*").alias("_rows"))
-        .groupBy("key").agg(F.count("*").alias("_distinct"), F.sum("_rows").alias("_rows"))
-        .where((F.col("_distinct") > max_documents) & (2 * F.col("_distinct") >= F.col("_rows")))
-        .select("key")
+        held.join(_signs(pairs.select("_row", F.explode("_pairs").alias("pair"))), "_row")
+        .groupBy("key", "_sign").agg(F.lit(1).alias("_one"))
+        .groupBy("key").agg(F.count("*").alias("_distinct"))
+        .where(F.col("_distinct") > max_documents).select("key")
     )
 
 
 def _rated(documents: DataFrame, text: str, host: str, max_documents: int) -> DataFrame:
     measured = stored(_measured(documents, text, host), "quality-measures")
-    lines = measured.select("_row", "_sign", F.inline("_lines"))
+    lines = measured.select("_row", F.inline("_lines"))
     found = (
-        lines.drop("_sign").join(boilerplate_lines(lines, max_documents), "key")
+        lines.join(boilerplate_lines(measured, max_documents), "key")
         .groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("at", "n"))).alias("_found"))
     )
     left = F.col("n_words") - F.coalesce(F.aggregate("_found", F.lit(0), lambda n, x: n + x["n"]), F.lit(0))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measured.drop("_sign", "_lines").join(found, "_row", "left").withColumns({
+    return measured.drop("_pairs", "_lines").join(found, "_row", "left").withColumns({
         "base_failed": base_failed,
         "boilerplate": F.coalesce(F.transform("_found", lambda x: x["at"]), F.array().cast("array<int>")),
         "kept": ~base_failed & ~((left < MIN_WORDS) & (2 * left < F.col("n_words"))),
