@@ -150,6 +150,25 @@ def test_raked_weights_meet_the_targets(documents):
     assert all(0 <= r.probability <= 1 for r in mixed)
 
 
+def test_a_tiny_source_does_not_set_the_rate(spark, caplog):
+    # Invented texts: two sources of equal size, and one short page with a source and a language of its own.
+    rows = [(i, f"word{i} " * 500, "en", f"s{i % 2}") for i in range(400)]
+    tiny = (1000, "few own words", "xx", "tiny")
+    schema = "doc_id int, text string, lang string, source string"
+    mixed = source_mixing.mix(spark.createDataFrame([*rows, tiny], schema)).collect()
+    assert sum(r.n_tokens * r.probability for r in mixed) > 0.94 * 400 * 500
+    # Its source, language and topic want different amounts of the same page.
+    assert any("of its target" in r.getMessage() for r in caplog.records)
+
+
+def test_sampling_rate_keeps_the_wanted_size(spark):
+    cells = [(1000, 0.5), (1000, 1.0), (10, 40.0), (5, 0.0)]
+    table = spark.createDataFrame(cells, "tokens bigint, weight double")
+    for size in (100, 800, 1500):
+        rate = source_mixing.sampling_rate(table, size)
+        assert abs(sum(t * min(1, rate * w) for t, w in cells) - size) < 0.01 * size
+
+
 def test_secrets_are_found_and_hidden(spark):
     # Invented credentials.
     rng = random.Random(2)

@@ -3,12 +3,14 @@
 Iterative proportional fitting (raking): the tokens of every combination of
 source, language and topic get a weight, which is scaled to each target in turn
 until all three hold at once.  Documents are then sampled with probabilities in
-proportion to their weight.  The loop works on the table of combinations, which
+proportion to their weight; combinations too small for that are taken whole, so
+they do not set the rate for all others.  The loop works on the table of combinations, which
 is written after each sweep; documents are read twice and never shuffled for it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -25,8 +27,11 @@ TOPICS: dict[str, list[str]] = {
 TEMPER = 0.9
 SWEEPS = 12
 TOLERANCE = 1e-3
+#: Without a wanted size, the sample grows until combinations taken whole lack this part of the tokens wanted.
+LACKING = 0.05
 DIMENSIONS = ("source", "lang", "topic")
 ADDED = ["topic", "n_tokens", "weight", "probability", "sampled"]
+_log = logging.getLogger(__name__)
 
 
 def topic_of(text: Column, topics: Mapping[str, list[str]] = TOPICS) -> Column:
@@ -58,7 +63,8 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     """Weights of the cells (source, lang, topic, tokens) under which every target share holds.
 
     A sweep scales the weights to each dimension's targets in turn.  It ends when
-    no scale is off one by more than ``TOLERANCE``, or after ``SWEEPS`` sweeps.
+    no scale is off one by more than ``TOLERANCE``, or after ``SWEEPS`` sweeps; the
+    targets missed by then, such as those that contradict each other, are logged.
     """
     goals = {name: stored(_targets(cells, name, (targets or {}).get(name)), f"target-{name}") for name in DIMENSIONS}
     rows = cells.count()
@@ -76,20 +82,61 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
         cells = stored(cells, "raked", rows)
         if (cells.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
             break
+    else:
+        for name, value, share in missed_targets(cells, goals):
+            _log.warning("%s %r gets %.1f%% of its target", name, value, 100 * share)
     return cells.drop("off")
 
 
+def missed_targets(cells: DataFrame, goals: Mapping[str, DataFrame], most: int = 10) -> list[tuple[str, str, float]]:
+    """Dimension, value and reached part of the targets that the weights miss, the ``most`` worst of each dimension."""
+    out = []
+    for name, goal in goals.items():
+        now = cells.groupBy(name).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
+        reached = now.join(goal.where("target > 0"), name).select(name, (F.col("now") / F.col("target")).alias("share"))
+        off = F.abs(F.col("share") - 1)
+        out += [(name, *row) for row in reached.where(off > TOLERANCE).orderBy(off.desc(), name).limit(most).collect()]
+    return out
+
+
+def sampling_rate(cells: DataFrame, size: float | None = None) -> float:
+    """The rate for which sampling with min(1, rate * weight) keeps ``size`` tokens.
+
+    Without a size it is the largest rate at which no more than ``LACKING`` of the
+    wanted tokens, rate * weight * tokens, do not exist.  Combinations whose weights
+    differ by less than 1% are taken together, so few rows come back.
+    """
+    weighted = F.col("tokens") * F.col("weight")
+    steps = cells.where("weight > 0").groupBy(F.round(100 * F.log("weight")).alias("step")).agg(
+        F.sum("tokens").alias("tokens"), F.sum(weighted).alias("weighted")).collect()
+    steps.sort(key=lambda row: row.weighted / row.tokens, reverse=True)
+    rest = total = sum(row.weighted for row in steps)
+    whole, rate = 0, 1.0
+    for row in steps:
+        largest = row.weighted / row.tokens
+        if size is None and whole + rest / largest < (1 - LACKING) * total / largest:
+            break
+        if size is not None and whole + rest / largest >= size:
+            return max(size - whole, 0) / rest
+        rate = 1 / largest
+        whole, rest = whole + row.tokens, rest - row.weighted
+    # A combination may weigh 1% more than its step.
+    return rate if size is None else 1.01 * rate
+
+
 def mix(
     documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, *,
     doc_id: str = "doc_id", text: str = "text", topics: Mapping[str, list[str]] = TOPICS, seed: int = 0,
+    size: float | None = None,
 ) -> DataFrame:
     """The documents with ``topic``, ``n_tokens``, ``weight``, ``probability`` and ``sampled``.
 
     Tokens are runs of non-blank characters.  ``targets`` maps "source", "lang"
     or "topic" to the wanted share of each value; values it leaves out get none.
     A dimension without targets gets tempered shares.  The probability is the
-    weight over the largest weight, so expected tokens keep the raked shares, and
-    the draw depends only on the seed, the id and the text: a repeated run, and a
+    weight times a rate, and at most one.  The rate is chosen so that ``size`` tokens
+    are expected; without a size, as large as the shares allow: combinations that are
+    taken whole lack at most 5% of all tokens wanted.  The draw depends only on the seed, the id and the text: a repeated run, and a
     repeated row, get the same answer.  A null source or language is a value of
     its own, "(none)" here.  Documents without tokens have no weight and are not
     sampled.  Columns that have the name of an added one are replaced.
@@ -104,14 +151,15 @@ def mix(
     })
     cells = stored(keyed.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), "topic")
                    .agg(F.sum("n_tokens").alias("tokens")), "cells")
-    weights = rake(cells, targets).select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight")
-    largest = weights.agg(F.max("weight")).first()[0] or 1.0
+    raked = rake(cells, targets)
+    rate = sampling_rate(raked, size)
+    weights = raked.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), "topic", "weight")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     weight = F.when(F.col("n_tokens") > 0, F.coalesce("weight", F.lit(0.0))).otherwise(0.0)
     return (
         keyed.join(weights, ["_source", "_lang", "topic"], "left")
         .withColumn("weight", weight)
-        .withColumn("probability", F.col("weight") / F.lit(largest))
+        .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * F.lit(rate)))
         .withColumn("sampled", draw < F.col("probability"))
         .select(*documents.columns, *ADDED)
     )
