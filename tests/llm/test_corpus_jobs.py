@@ -181,6 +181,24 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[0] == "some text password=<SECRET> and more" and hidden[100] == texts[30][1] and hidden[200] is None
 
 
+def test_every_place_of_a_secret_counts(spark):
+    # Invented credentials.
+    rng = random.Random(6)
+    key = lambda n: "".join(rng.choices("0123456789abcdef", k=n)) + "0a"
+    texts = [(i, f"some text password={key(16)} and more") for i in range(30)]
+    texts += [(100 + i, f"see https://host.example/{key(16)} or card {rng.randrange(10**15, 10**16)}") for i in range(30)]
+    twice = key(20)
+    odd = [
+        (200, f'at https://host.example/{twice} with token = "{twice}" there', 'at https://host.example/<SECRET> with token = "<SECRET>" there'),
+    ]
+    documents = spark.createDataFrame([*texts, *[o[:2] for o in odd]], "doc_id int, text string")
+    found = secret_scan.find_secrets(documents).collect()
+    assert all(dict([*texts, *[o[:2] for o in odd]])[r.doc_id][r.position - 1:].startswith(r.value) for r in found)
+    assert sum(twice in r.value for r in found) == 2
+    hidden = {r.doc_id: r.text for r in secret_scan.redact(documents).collect()}
+    assert {o[0]: hidden[o[0]] for o in odd} == {o[0]: o[2] for o in odd}
+
+
 def test_token_counts_match_plain_search():
     scores = {b"a": -1.0, b"ab": -1.5, b"b": -1.2, b"abc": -4.0, b" a": -1.1, b"c": -2.0, b"bc": -1.3}
     counter = token_counts.TokenCounter(scores)

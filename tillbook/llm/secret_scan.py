@@ -1,6 +1,7 @@
 """Find credentials in texts, with a random forest that sorts out false findings.
 
-Candidates are long runs of key characters that hold a digit.  Their length,
+Candidates are long runs of key characters that hold a digit, one for
+each place where they stand.  Their length,
 character transitions, dictionary coverage, the path they stand in and the
 words around them are the features of a forest trained from labelled findings.
 Without labels of your own, ``known_findings`` labels those whose form settles
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillbook.llm.storage import stored
 
-#: A candidate value: at least 12 key characters.
-VALUE = r"[A-Za-z0-9+/_\-]{12,}={0,2}"
+#: A run of at least 12 key characters with a digit.
+VALUE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
 NAMES = r"(?i)(passw|pwd|secret|token|api_?key|auth|credential|private_?key)"
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^AIza[A-Za-z0-9_-]{35}$"
 #: Frequent words and word parts of the four languages, to measure how much of a value is language.
@@ -37,14 +38,18 @@ REPLACEMENT = "<SECRET>"
 
 def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each place of a candidate: doc_id, number, value, the text before it, and its features."""
-    found = F.regexp_extract_all("_text", F.lit(VALUE), 0)
+    # A value begins where the text between the values before it, and those values, end.
+    ends = F.aggregate(F.sequence(F.lit(0), F.size("_found") - 1), F.array(F.lit(1)), lambda out, k: F.concat(out, F.array(
+        F.element_at(out, -1) + F.char_length(F.get("_between", k)) + F.char_length(F.get("_found", k)))))
     rows = (
         documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"))
-        .where(F.col("_text").rlike(r"[A-Za-z0-9+/_\-]{12}"))
-        .withColumn("_found", F.array_distinct(F.filter(found, lambda x: x.rlike("[0-9]"))))
+        .withColumn("_found", F.regexp_extract_all("_text", F.lit(VALUE), F.lit(0)))
         .where(F.size("_found") > 0)
-        .select("doc_id", "_text", F.posexplode("_found").alias("number", "value"))
-        .withColumn("_at", F.instr("_text", F.col("value")))
+        .withColumn("_between", F.split("_text", VALUE))
+        .withColumn("_ends", ends)
+        .select("doc_id", "_text", "_between", "_ends", F.posexplode("_found").alias("number", "value"))
+        .withColumn("_at", F.get("_ends", "number") + F.char_length(F.get("_between", "number")))
+        .drop("_between", "_ends")
         .withColumn("before", F.substring("_text", F.greatest(F.col("_at") - 40, F.lit(1)), F.least(F.col("_at") - 1, F.lit(40))))
         .drop("_text")
     )
@@ -87,7 +92,7 @@ def find_secrets(
     the forest is fitted to at most ``max_training_rows`` of them, chosen by hash.
     If they hold one label only there is nothing to learn, and every candidate
     gets that label (without any labels: 1, so that nothing slips through).
-    A value counts once for each document.  Texts that are null or have no
+    Every place of a value is rated by its own surroundings.  Texts that are null or have no
     candidate give no rows; repeated rows give repeated findings.
     """
     found = stored(candidates(documents, doc_id, text), "candidates")
@@ -108,7 +113,10 @@ def find_secrets(
 
 
 def redact(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with every secret in their texts replaced by ``<SECRET>``; all rows stay."""
+    """The documents with every secret in their texts replaced by ``<SECRET>``; all rows stay.
+
+    A value that is a secret at one place is hidden at all its places.
+    """
     keyed = documents.withColumn("_row", F.xxhash64(F.col(doc_id), F.col(text)))
     secrets = (
         find_secrets(keyed, doc_id="_row", text=text).where("is_secret")
