@@ -181,7 +181,7 @@ def test_secrets_are_found_and_hidden(spark):
     assert hidden[0] == "some text password=<SECRET> and more" and hidden[100] == texts[30][1] and hidden[200] is None
 
 
-def test_every_place_of_a_secret_counts(spark):
+def test_every_place_and_form_of_a_secret_counts(spark):
     # Invented credentials.
     rng = random.Random(6)
     key = lambda n: "".join(rng.choices("0123456789abcdef", k=n)) + "0a"
@@ -190,6 +190,10 @@ def test_every_place_of_a_secret_counts(spark):
     twice = key(20)
     odd = [
         (200, f'at https://host.example/{twice} with token = "{twice}" there', 'at https://host.example/<SECRET> with token = "<SECRET>" there'),
+        (201, "é password=hunter2024, then hunter2024 again", "é password=<SECRET>, then <SECRET> again"),
+        (202, 'password: "Summer!2024x"', 'password: "<SECRET>"'),
+        (203, "secret=correct-horse-battery", "secret=<SECRET>"),
+        (204, "the author: John wrote it", "the author: John wrote it"),
     ]
     documents = spark.createDataFrame([*texts, *[o[:2] for o in odd]], "doc_id int, text string")
     found = secret_scan.find_secrets(documents).collect()

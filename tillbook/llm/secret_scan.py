@@ -1,7 +1,7 @@
 """Find credentials in texts, with a random forest that sorts out false findings.
 
-Candidates are long runs of key characters that hold a digit, one for
-each place where they stand.  Their length,
+Candidates are long runs of key characters that hold a digit, and whatever is
+assigned to a credential's name, each at every place it stands.  Their length,
 character transitions, dictionary coverage, the path they stand in and the
 words around them are the features of a forest trained from labelled findings.
 Without labels of your own, ``known_findings`` labels those whose form settles
@@ -20,9 +20,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillbook.llm.storage import stored
 
+NAMES = r"(?i)(passw|pwd|secret|token|api_?key|auth(?!or)|credential|private_?key)"
+#: What stands between a name and its value; the first, cheap condition spares most places the second.
+_ASSIGNED = r"(?<=[=:\s\"'])(?<=[=:]\s{0,3}[\"']?)(?<=" + NAMES + r"[\w\-]{0,20}[\"']?\s{0,3}[=:]{1,2}\s{0,3}[\"']?)"
+#: An assigned value: up to its closing quote, or else to a blank, the next parameter of an address, or closing punctuation.
+_GIVEN = r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?![\s"'=:])[^\s&]+(?:&(?!\w+=)[^\s&]*)*(?<![,;.)\]}"']))"""
 #: A run of at least 12 key characters with a digit.
-VALUE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
-NAMES = r"(?i)(passw|pwd|secret|token|api_?key|auth|credential|private_?key)"
+_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
+VALUE = f"{_ASSIGNED}{_GIVEN}|{_RUN}"
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^AIza[A-Za-z0-9_-]{35}$"
 #: Frequent words and word parts of the four languages, to measure how much of a value is language.
 DICTIONARY = [
@@ -75,8 +80,10 @@ def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def known_findings(found: DataFrame) -> DataFrame:
     """The candidates whose form settles whether they are credentials, with ``label`` 1 or 0."""
+    # A plain word after a colon may be prose, and a number after "token" a count.
+    telling = F.col("value").rlike("[^A-Za-z]") & ((F.col("digits") < 1) | F.col("before").rlike(r"(?i)(passw|pwd)\w*[\"']?\s*[=:]\s*[\"']?$"))
     secret = F.col("value").rlike(ISSUED) | (
-        (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") > 0.1) & (F.col("digits") < 1) & (F.col("dictionary") < 0.3))
+        (F.col("named") == 1) & (F.col("assigned") == 1) & telling & (F.col("dictionary") < 0.3))
     harmless = (F.col("digits") == 1) | (F.col("in_address") == 1) | (F.col("dictionary") > 0.5) | F.col("value").rlike(r"^[0-9\-/]+$")
     label = F.when(secret, 1.0).when(harmless, 0.0)
     return found.withColumn("label", label).where("label IS NOT NULL")
@@ -115,7 +122,9 @@ def find_secrets(
 def redact(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with every secret in their texts replaced by ``<SECRET>``; all rows stay.
 
-    A value that is a secret at one place is hidden at all its places.
+    A value that is a secret at one place is hidden at all its places.  Values of under 12
+    characters are hidden where no letter or digit touches them, and plain words
+    and values of under six only where they are assigned, as they may be language.
     """
     keyed = documents.withColumn("_row", F.xxhash64(F.col(doc_id), F.col(text)))
     secrets = (
@@ -124,6 +133,14 @@ def redact(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text")
     )
     # Longer values first, so that one that holds another is replaced whole.
     ordered = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.char_length(s).alias("n"), s.alias("s")))))
-    hidden = F.aggregate(ordered, F.col(text), lambda t, s: F.replace(t, s["s"], F.lit(REPLACEMENT)))
+
+    def hide(body, secret):
+        value = secret["s"]
+        quoted = F.concat(F.lit("\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?![A-Za-z0-9])"))
+        before = F.when((secret["n"] < 6) | value.rlike("^[A-Za-z]+$"), F.lit(r"(?<=[=:]\s{0,3}[\"']?)")).otherwise(F.lit("(?<![A-Za-z0-9])"))
+        short = F.regexp_replace(body, F.concat(before, quoted), F.lit(REPLACEMENT))
+        return F.when(secret["n"] < 12, short).otherwise(F.replace(body, value, F.lit(REPLACEMENT)))
+
+    hidden = F.aggregate(ordered, F.col(text), hide)
     return keyed.join(secrets, "_row", "left").withColumn(
         text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(hidden)).select(*documents.columns)
