@@ -5,12 +5,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tillbook.llm import (
     chunk_dedup, decontamination, katz_model, line_quality, near_duplicates, secret_scan, source_mixing, suffix_dedup,
-    token_counts, warc, web_archive,
+    textblocks, token_counts, warc, web_archive,
 )
 from tillbook.session import shared_work_dir
 
@@ -226,6 +228,18 @@ def test_scores_favour_what_was_learnt(documents, rows):
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
+def test_counts_over_all_blocks_pass_32_bits():
+    name, count = np.array([7], np.uint64), np.array([3_000_000_000], np.uint32)
+    asked = {"block": [1, 2], "part": [0, 0], "n": [1, 1], "counts": [textblocks.squeeze(count)] * 2}
+    words = katz_model._word_counts(pa.table(asked | {"names": [textblocks.pack(name)] * 2})).to_pylist()
+    assert [textblocks.expand(r["counts"], 1, np.int64).tolist() for r in words] == [[6_000_000_000]] * 2
+    unigrams = katz_model.Unigrams.of([6_000_000_000, 1, 0, 0, 0, 0, 0, 0])
+    pairs = katz_model._pair_counts(unigrams)(pa.table(asked | {
+        "contexts": [textblocks.pack(name)] * 2, "names": [textblocks.squeeze(name)] * 2, "word_counts": [words[0]["counts"]] * 2})).to_pylist()
+    for column in ("pair_counts", "totals"):
+        assert [textblocks.expand(r[column], 1, np.int64).tolist() for r in pairs] == [[6_000_000_000]] * 2
+
+
 def test_archive_round_trip(spark):
     pages = [(3, "http://a", "x" * 150), (1, "http://b", "x" * 150), (2, None, None), (4, "http://c", "é" * 40), (5, "u", "é" * 40)]
     path = shared_work_dir(spark, "test-warc")

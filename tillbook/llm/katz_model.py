@@ -7,7 +7,7 @@ own rest to unseen words, taken as one word.
 
 Texts are kept in blocks, the counts in parts of the hashed vocabulary.  A block
 sends a part each of its words or word pairs once, with its training count, and
-gets back the count over all blocks; texts are scored where they are.
+gets back the count over all blocks, in 64 bits; texts are scored where they are.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ def _word_counts(table: pa.Table) -> pa.Table:
     _, which = np.unique(names, return_inverse=True)
     total = np.bincount(which, weights=counts).astype(np.int64)
     ends = np.cumsum(sizes)
-    told = [textblocks.squeeze(total[which[end - n:end]].astype(np.uint32)) for n, end in zip(sizes, ends)]
+    told = [textblocks.squeeze(total[which[end - n:end]]) for n, end in zip(sizes, ends)]
     stats = [_stats(total)] + [None] * (len(sizes) - 1)
     return pa.table({"block": table.column("block"), "part": table.column("part"), "n": table.column("n"),
                      "counts": pa.array(told, pa.binary()), "stats": pa.array(stats, pa.list_(pa.int64()))})
@@ -149,7 +149,7 @@ def _pair_counts(unigrams: Unigrams):
         contexts = np.concatenate([textblocks.unpack(b, n) for b, n in zip(table.column("contexts").to_pylist(), sizes)])
         names = np.concatenate([np.cumsum(textblocks.expand(b, n, np.uint64), dtype=np.uint64) & _NAME
                                 for b, n in zip(table.column("names").to_pylist(), sizes)])
-        counts, word_counts = read("counts", np.uint32), read("word_counts", np.uint32)
+        counts, word_counts = read("counts", np.uint32), read("word_counts", np.int64)
         order = np.lexsort((names, contexts))
         new, new_context = np.ones(len(order), bool), np.ones(len(order), bool)
         new_context[1:] = contexts[order][1:] != contexts[order][:-1]
@@ -157,17 +157,17 @@ def _pair_counts(unigrams: Unigrams):
         pair, context = np.cumsum(new) - 1, np.cumsum(new_context) - 1
         total = np.bincount(pair, weights=counts[order]).astype(np.int64)
         own, n_contexts = context[new], int(context[-1]) + 1
-        share = np.where(total > 0, unigrams.probability(word_counts[order][new].astype(np.int64)), 0.0)
+        share = np.where(total > 0, unigrams.probability(word_counts[order[new]]), 0.0)
         covered = np.bincount(own, weights=share, minlength=n_contexts).astype(np.float32)
-        successors = np.stack([np.bincount(own[total == r], minlength=n_contexts) for r in range(1, DISCOUNTED + 1)], 1).astype(np.uint32)
-        totals = np.bincount(own, weights=total, minlength=n_contexts).astype(np.uint32)
+        successors = np.stack([np.bincount(own[total == r], minlength=n_contexts) for r in range(1, DISCOUNTED + 1)], 1)
+        totals = np.bincount(own, weights=total, minlength=n_contexts).astype(np.int64)
         place, place_context = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
         place[order], place_context[order] = pair, context
         out: dict[str, list] = {"n_contexts": [], "pair_counts": [], "successors": [], "covered": [], "totals": []}
         for n, end in zip(sizes, np.cumsum(sizes)):
             each = np.unique(place_context[end - n:end])
             out["n_contexts"].append(len(each))
-            out["pair_counts"].append(textblocks.squeeze(total[place[end - n:end]].astype(np.uint32)))
+            out["pair_counts"].append(textblocks.squeeze(total[place[end - n:end]]))
             out["successors"].append(textblocks.squeeze(successors[each].ravel()))
             out["covered"].append(textblocks.squeeze(covered[each]))
             out["totals"].append(textblocks.squeeze(totals[each]))
@@ -214,7 +214,7 @@ def score_texts(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     def ask_pairs(left: pa.Table, right: pa.Table) -> pa.Table:
         row, = left.to_pylist()
         tokens = _Tokens(row)
-        word_counts = _joined(right.to_pylist(), "counts", np.uint32)[tokens.which]
+        word_counts = _joined(right.to_pylist(), "counts", np.int64)[tokens.which]
         context, name, first, which = tokens.pairs()
         counts = tokens.counts(which, len(name))
         at = textblocks.edges(context, pair_parts)
@@ -236,14 +236,14 @@ def score_texts(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
         row, = left.to_pylist()
         tokens, answers = _Tokens(row), right.to_pylist()
         of_words, of_pairs = ([a for a in answers if (a["pair_counts"] is None) == kind] for kind in (True, False))
-        count = _joined(of_words, "counts", np.uint32).astype(np.int64)[tokens.which]
+        count = _joined(of_words, "counts", np.int64)[tokens.which]
         context, _, _, which = tokens.pairs()
-        pair_count = _joined(of_pairs, "pair_counts", np.uint32).astype(np.int64)[which]
+        pair_count = _joined(of_pairs, "pair_counts", np.int64)[which]
         own = (np.cumsum(np.concatenate([[True], context[1:] != context[:-1]])) - 1)[which]
-        successors = np.concatenate([textblocks.expand(a["successors"], a["n_contexts"] * DISCOUNTED, np.uint32).reshape(-1, DISCOUNTED)
+        successors = np.concatenate([textblocks.expand(a["successors"], a["n_contexts"] * DISCOUNTED, np.int64).reshape(-1, DISCOUNTED)
                                      for a in sorted(of_pairs, key=lambda a: a["part"])]).astype(np.float64)
         covered = _joined(of_pairs, "covered", np.float32, "n_contexts").astype(np.float64)
-        total = _joined(of_pairs, "totals", np.uint32, "n_contexts").astype(np.float64)
+        total = _joined(of_pairs, "totals", np.int64, "n_contexts").astype(np.float64)
         given_up = successors @ ((1 - factors[1:]) * np.arange(1, DISCOUNTED + 1))
         backoff = (given_up + 1) / (total + 1) / np.maximum(1 - covered, 1e-9)
         lower = unigrams.probability(count)
