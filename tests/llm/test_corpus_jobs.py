@@ -90,6 +90,15 @@ def test_shared_passages_are_found_by_chunks(documents):
     assert not found & set(range(5, 40))
 
 
+def test_equal_texts_are_cut_alike():
+    rng = np.random.default_rng(7)
+    for _ in range(50):
+        text, before = (rng.integers(97, 123, n).astype(np.uint8) for n in (150, 40))
+        alone = chunk_dedup._bounds(np.array([0, 150]), text)
+        behind = chunk_dedup._bounds(np.array([0, 40, 40, 190]), np.concatenate([before, text]))
+        assert (behind[behind >= 40] - 40).tolist() == alone.tolist()
+
+
 def test_benchmark_windows_match_brute_force(spark, documents, rows):
     words = rows[10][1].split()
     items = [(1, " ".join(words[3:30])), (2, "One!"), (3, None), (4, "..."), (5, " ".join(words[:12]) + " absent"), (None, rows[11][1])]

@@ -29,19 +29,22 @@ MIN_BYTES = 120
 _GEAR = (textbytes.mix(np.arange(1, 257, dtype=np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16)
 
 
-def cuts(data: np.ndarray) -> np.ndarray:
-    """Positions behind which the bytes are cut."""
+def cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Positions behind which the bytes are cut; the hash starts anew at each text, so equal texts are cut alike."""
     rolling = _GEAR[data]
     for span in (1, 2, 4, 8):  # the hash of 2 * span bytes from two hashes of span bytes
         longer = rolling.copy()
         longer[span:] += rolling[:-span] << np.uint16(span)
+        begin = offsets[:-1, None] + np.arange(span)
+        begin = begin[begin < offsets[1:, None]]
+        longer[begin] = rolling[begin]
         rolling = longer
     return np.flatnonzero(rolling >> np.uint16(16 - CUT_BITS) == 0) + 1
 
 
 def _bounds(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Where chunks begin: at texts, at cuts, and at every MAX_CHUNK bytes without one."""
-    at = np.unique(np.concatenate([offsets, cuts(data)]))
+    at = np.unique(np.concatenate([offsets, cuts(offsets, data)]))
     gaps = np.diff(at)
     more = [np.arange(at[k] + MAX_CHUNK, at[k + 1], MAX_CHUNK) for k in np.flatnonzero(gaps > MAX_CHUNK)]
     return np.unique(np.concatenate([at, *more])) if more else at
