@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillbook.llm import (
-    chunk_dedup, decontamination, katz_model, line_quality, near_duplicates as near, secret_scan, source_mixing, suffix_dedup,
-    token_counts, warc, web_archive,
+    chunk_dedup, decontamination, embedding_whitening, katz_model, line_quality, near_duplicates as near, secret_scan, source_mixing,
+    suffix_dedup, token_counts, warc, web_archive,
 )
 from tillbook.session import join_path, shared_work_dir
 
@@ -88,3 +88,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under a word-pair model of the others."""
     return katz_model.score_texts(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of each embedding on its table's principal components, with unit variance."""
+    whitened = embedding_whitening.whiten(_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
