@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillbook.llm import (
     chunk_dedup, decontamination, embedding_whitening, katz_model, line_quality, near_duplicates as near, secret_scan, source_mixing,
-    suffix_dedup, token_counts, warc, web_archive,
+    suffix_dedup, token_alignment, token_counts, warc, web_archive,
 )
 from tillbook.session import join_path, shared_work_dir
 
@@ -94,3 +94,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates of each embedding on its table's principal components, with unit variance."""
     whitened = embedding_whitening.whiten(_table(spark, folder, "embeddings"))
     return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer in TOKENIZER_DIR cut each document."""
+    models = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            models.append(file.read())
+    return token_alignment.align(_table(spark, folder, "documents"), *models)
