@@ -11,7 +11,7 @@ from tillbook.llm import token_alignment
 TEXTS = [
     "The quick brown fox jumps over the lazy dog.", "The quick brown fox jumps over the lazy dog.", "Straße, naïve café — déjà vu",
     "  double  blanks\n\nand lines\t", "1234567 + 89 = ?", "emoji \U0001F600\U0001F9D1‍\U0001F680 end", "漢字かな交じり文", "a", " ", "",
-    None, "<|endoftext|> <s> </s> <unk> <0x41>", "a▁b", "nul\x00byte", "word " * 3000, "x" * 5000, "the the the of of",
+    None, "<|endoftext|> <s> </s> <unk> <0x41>", "a▁b", "ends in a blank ", "ends in blanks  ", "two  ", " a", "nul\x00byte", "word " * 3000, "x" * 5000, "the the the of of",
 ]
 
 

@@ -6,6 +6,9 @@ where tokens of both end at the same byte.  Two tokens that end there are
 linked.  Counts of linked id pairs cover the whole corpus: each text counts as
 often as it occurs.
 
+No token reaches from a non-blank character over the blank after it, so a text
+falls apart there, and a word that a block repeats is encoded and aligned once.
+
 Distinct texts are kept in blocks of a few megabytes.  A block tells the rest of
 the corpus only its distinct id pairs with their counts, and gets back the
 corpus-wide counts of just these, so links themselves are never shuffled row by
@@ -15,8 +18,11 @@ row.
 from __future__ import annotations
 
 import hashlib
+import re
 import sys
 from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +34,13 @@ from tillbook.llm.storage import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Bytes of text whose distinct pairs are counted together, and that the tokenizers get at once.
-BLOCK_BYTES = 8 << 20
-ENCODE_BYTES = 1 << 20
+#: Bytes of text whose distinct pairs are counted together, and distinct words that are aligned at once.
+BLOCK_BYTES = 4 << 20
+ENCODE_WORDS = 50_000
+#: Words that a tokenizer gets as one text.
+TOGETHER = 500
+#: Blanks after which a text can be cut for both tokenizers; the last character is never cut off.
+_CUT = re.compile(r"(?<=\S) (?!\Z)")
 
 _BLOCKS = ("block bigint, keys array<binary>, n_a array<bigint>, n_b array<bigint>, n_links array<bigint>, "
            "groups array<string>, pairs array<bigint>, counts array<bigint>, links binary")
@@ -44,6 +54,8 @@ class Vocabulary:
         self.encode = encode
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
+        #: Whether a text can be encoded in parts: no token joins a non-blank character to a blank behind it.
+        self.splits = not any(re.search(r"\S ", t.decode(errors="replace")) for t in tokens)
 
 
 def byte_level(definition: bytes) -> Vocabulary:
@@ -77,37 +89,85 @@ def pieces(model: bytes) -> Vocabulary:
     return Vocabulary(lambda texts: processor.encode(texts, num_threads=1), tokens)
 
 
-class Aligned:
-    """Texts of a block cut into groups; texts that a tokenizer does not give back byte by byte have no tokens."""
-
-    def __init__(self, texts: list[str], a: Vocabulary, b: Vocabulary):
-        ids_a, ids_b = a.encode(texts), b.encode(texts)
-        for k, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if not text or any(b"".join(map(v.tokens.__getitem__, ids[k])) != whole for v, ids in ((a, ids_a), (b, ids_b))):
-                ids_a[k], ids_b[k] = [], []
-        self.n_a, self.n_b = (np.array([len(i) for i in ids], np.int64) for ids in (ids_a, ids_b))
-        flat_a, flat_b = (np.fromiter((t for i in ids for t in i), np.int64) for ids in (ids_a, ids_b))
-        # All texts at once: a text's last tokens end together, so no group spans two texts.
-        ends_a, ends_b = np.cumsum(a.lengths[flat_a]), np.cumsum(b.lengths[flat_b])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        self.links = flat_a[last_a] << 32 | flat_b[last_b]
-        self.n_links = np.diff(np.searchsorted(last_a, np.cumsum(self.n_a)), prepend=0)
-        self.groups = self._digests(flat_a, flat_b, last_a, last_b)
-
-    def _digests(self, flat_a: np.ndarray, flat_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
-        """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
-        # Lay the tokens out group by group: first those of A, then those of B.
-        before_b = np.concatenate([[0], last_b + 1])[np.searchsorted(last_a, np.arange(len(flat_a)))]
-        before_a = (last_a + 1)[np.searchsorted(last_b, np.arange(len(flat_b)))]
-        after = np.full(len(flat_a) + len(flat_b), ",", object)
-        laid = np.zeros(len(after), np.int64)
-        at_a, at_b = np.arange(len(flat_a)) + before_b, np.arange(len(flat_b)) + before_a
-        laid[at_a], laid[at_b] = flat_a, flat_b
-        after[at_a[last_a]], after[at_b[last_b]] = "|", ";"
-        written = list(map("%d%s".__mod__, zip(laid.tolist(), after.tolist())))
-        ends = np.cumsum(self.n_a + self.n_b).tolist()
-        return [hashlib.sha256("".join(written[i:j])[:-1].encode()).hexdigest() if j > i else "" for i, j in zip([0, *ends], ends)]
+class Aligned(NamedTuple):
+    """Words (or whole texts) cut into groups: tokens and links of each, and its groups in writing.
+
+    ``sound`` tells whether both tokenizers give the word back byte by byte.
+    """
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_links: np.ndarray
+    links: np.ndarray
+    written: list[str]
+    sound: np.ndarray
+
+
+def _encoded(words: list[str], v: Vocabulary, together: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens, the word of each, and whether each word comes back byte by byte; ``together`` words are encoded as one text."""
+    ids, sound = [], np.ones(len(words), bool)
+    size = np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words))
+    # Blanks at the end of a text would join those of the next word, so a line ends there.
+    ends = sorted({*range(together, len(words), together), *(k + 1 for k, w in enumerate(words) if w[-1:].isspace()), len(words)})
+    parts = [words[i:j] for i, j in zip([0, *ends], ends)]
+    lines = [" ".join(part) for part in parts]
+    for part, end, line, found in zip(parts, ends, lines, v.encode(lines)):
+        if b"".join(map(v.tokens.__getitem__, found)) == b" " + line.encode():
+            ids.append(found)
+            continue
+        for j, (word, found) in enumerate(zip(part, v.encode(part)), end - len(part)):
+            if b"".join(map(v.tokens.__getitem__, found)) == b" " + word.encode():
+                ids.append(found)
+            else:
+                sound[j], size[j] = False, 0
+    flat = np.fromiter(chain.from_iterable(ids), np.int64)
+    return flat, np.searchsorted(np.cumsum(size), np.cumsum(v.lengths[flat])), sound
+
+
+def _align(words: list[str], a: Vocabulary, b: Vocabulary, together: int) -> Aligned:
+    (flat_a, word_a, sound), (flat_b, word_b, sound_b) = _encoded(words, a, together), _encoded(words, b, together)
+    sound &= sound_b
+    flat_a, flat_b = flat_a[sound[word_a]], flat_b[sound[word_b]]
+    n_a, n_b = (np.bincount(w[sound[w]], minlength=len(words)) for w in (word_a, word_b))
+    # All words at once: a word's last tokens end together, so no group spans two words.
+    ends_a, ends_b = np.cumsum(a.lengths[flat_a]), np.cumsum(b.lengths[flat_b])
+    _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+    n_links = np.diff(np.searchsorted(last_a, np.cumsum(n_a)), prepend=0)
+    # Write the tokens group by group as a1,a2|b1: first those of A, then those of B.
+    at_a = np.arange(len(flat_a)) + np.concatenate([[0], last_b + 1])[np.searchsorted(last_a, np.arange(len(flat_a)))]
+    at_b = np.arange(len(flat_b)) + (last_a + 1)[np.searchsorted(last_b, np.arange(len(flat_b)))]
+    laid, after = np.zeros(len(flat_a) + len(flat_b), np.int64), np.full(len(flat_a) + len(flat_b), ",", object)
+    laid[at_a], laid[at_b] = flat_a, flat_b
+    after[at_a[last_a]], after[at_b[last_b]] = "|", ";"
+    tokens = list(map("%d%s".__mod__, zip(laid.tolist(), after.tolist())))
+    ends = np.cumsum(n_a + n_b).tolist()
+    written = ["".join(tokens[i:j])[:-1] for i, j in zip([0, *ends], ends)]
+    return Aligned(n_a, n_b, n_links, flat_a[last_a] << 32 | flat_b[last_b], written, sound)
+
+
+def _align_texts(texts: list[str | None], a: Vocabulary, b: Vocabulary) -> tuple[Aligned, np.ndarray]:
+    """Texts cut into groups, with digests in place of the writing and links as positions in the returned distinct pairs."""
+    number: dict[str, int] = {}
+    cut, together = (_CUT.split, TOGETHER) if a.splits and b.splits else (lambda text: [text], 1)
+    words = [[number.setdefault(w, len(number)) for w in cut(text)] if text else [] for text in texts]
+    distinct = list(number)
+    parts = [_align(distinct[k:k + ENCODE_WORDS], a, b, together) for k in range(0, max(len(distinct), 1), ENCODE_WORDS)]
+    one = Aligned(*(sum((p.written for p in parts), []) if name == "written" else np.concatenate([getattr(p, name) for p in parts])
+                    for name in Aligned._fields))
+    sound = np.array([bool(one.sound[w].all()) for w in words], bool)
+    words = [w if ok else [] for w, ok in zip(words, sound)]
+    digests = [hashlib.sha256(";".join(map(one.written.__getitem__, w)).encode()).hexdigest() if w else "" for w in words]
+    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+    word = np.fromiter(chain.from_iterable(words), np.int64)
+
+    def added(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(values[word])])[ends], prepend=0)
+
+    pairs, link = np.unique(one.links, return_inverse=True)
+    times = one.n_links[word]
+    shift = (np.cumsum(one.n_links) - one.n_links)[word] - (np.cumsum(times) - times)
+    links = link[np.repeat(shift, times) + np.arange(int(times.sum()))]
+    return Aligned(added(one.n_a), added(one.n_b), added(one.n_links), links, digests, sound), pairs
 
 
 def _aligned(models):
@@ -119,17 +179,14 @@ def _aligned(models):
             for block in textbytes.blocks(batch.column(1), BLOCK_BYTES):
                 number += 1
                 part = batch.slice(block.first, block.last - block.first)
-                done = [Aligned(part.column(1).slice(x.first, x.last - x.first).to_pylist(), a, b)
-                        for x in textbytes.blocks(part.column(1), ENCODE_BYTES)]
-                n_links = np.concatenate([d.n_links for d in done])
-                pairs, link = np.unique(np.concatenate([d.links for d in done]), return_inverse=True)
+                texts, pairs = _align_texts(part.column(1).to_pylist(), a, b)
                 counts = np.zeros(len(pairs), np.int64)
-                np.add.at(counts, link, np.repeat(part.column(2).to_numpy(), n_links))
-                lists = [part.column(0), pa.array(np.concatenate([d.n_a for d in done])), pa.array(np.concatenate([d.n_b for d in done])),
-                         pa.array(n_links), pa.array([g for d in done for g in d.groups], pa.string()), pa.array(pairs), pa.array(counts)]
+                np.add.at(counts, texts.links, np.repeat(part.column(2).to_numpy(), texts.n_links))
+                lists = [part.column(0), pa.array(texts.n_a), pa.array(texts.n_b), pa.array(texts.n_links),
+                         pa.array(texts.written, pa.string()), pa.array(pairs), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists),
-                     pa.array([textblocks.squeeze(link.astype(np.uint32))], pa.binary())],
+                     pa.array([textblocks.squeeze(texts.links.astype(np.uint32))], pa.binary())],
                     ["block", "keys", "n_a", "n_b", "n_links", "groups", "pairs", "counts", "links"])
 
     return rows
