@@ -18,6 +18,7 @@ row.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import sys
 from collections.abc import Callable, Iterator
@@ -35,8 +36,8 @@ from tillbook.llm.storage import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of text whose distinct pairs are counted together, and distinct words that are aligned at once.
-BLOCK_BYTES = 4 << 20
-ENCODE_WORDS = 50_000
+BLOCK_BYTES = 2 << 20
+ENCODE_WORDS = 10_000
 #: Words that a tokenizer gets as one text.
 TOGETHER = 500
 #: Blanks after which a text can be cut for both tokenizers; the last character is never cut off.
@@ -173,6 +174,8 @@ def _align_texts(texts: list[str | None], a: Vocabulary, b: Vocabulary) -> tuple
 def _aligned(models):
     """Blocks of distinct texts: measures and links of each text, and the block's distinct pairs with their counts."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks already keep all cores busy; more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         a, b = byte_level(models.value[0]), pieces(models.value[1])
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
