@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillbook.llm import (
-    chunk_dedup, decontamination, embedding_whitening, katz_model, line_quality, near_duplicates as near, secret_scan, source_mixing,
+    chunk_dedup, decontamination, embedding_whitening, jaccard_join, katz_model, line_quality, near_duplicates as near, secret_scan, source_mixing,
     suffix_dedup, token_alignment, token_counts, warc, web_archive,
 )
 from tillbook.session import join_path, shared_work_dir
@@ -103,3 +103,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
         with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
             models.append(file.read())
     return token_alignment.align(_table(spark, folder, "documents"), *models)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of documents that share at least 80% of their runs of five words."""
+    return jaccard_join.overlapping_groups(_table(spark, folder, "documents"))
