@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _order_struct(df: DataFrame, key: str, order_col: str, tie_cols: list[str]) -> Column:
+def latest_rank(columns: list[str], key: str, order_col: str = "loaded_at") -> Column:
+    """A value that is smaller for the record that :func:`latest_per_key` prefers."""
+    return _order_struct(columns, key, order_col, [c for c in columns if c not in (key, order_col)])
+
+
+def _order_struct(columns: list[str], key: str, order_col: str, tie_cols: list[str]) -> Column:
     fields: list[Column] = [
         F.col(order_col).isNull().alias("_o_null"),
         # Newest first: negate the instant in microseconds.
@@ -22,7 +27,7 @@ def _order_struct(df: DataFrame, key: str, order_col: str, tie_cols: list[str])
     for i, c in enumerate(tie_cols):
         fields.append(F.col(c).isNull().alias(f"_t{i}_null"))
         fields.append(F.col(c).alias(f"_t{i}"))
-    return F.struct(*fields, *[F.col(c).alias(c) for c in df.columns if c != key])
+    return F.struct(*fields, *[F.col(c).alias(c) for c in columns if c != key])
 
 
 def latest_per_key(
@@ -39,7 +44,7 @@ def latest_per_key(
     """
     if tie_cols is None:
         tie_cols = [c for c in df.columns if c not in (key, order_col)]
-    best = F.min(_order_struct(df, key, order_col, tie_cols)).alias("_best")
+    best = F.min(_order_struct(df.columns, key, order_col, tie_cols)).alias("_best")
     picked = df.where(F.col(key).isNotNull()).groupBy(key).agg(best)
     return picked.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
 

@@ -5,32 +5,34 @@ id, the version with the greatest ``loaded_at`` (ties broken by the other
 columns, smallest first with NULL last), so the result is the same however
 the rows are split into batches, and re-applying a batch changes nothing.
 
-The state lives in versioned folders ``state/v=<n>``; after a version is
-written, a commit file ``commits/<n>.json`` records it and the last batch it
-includes.  A run that stops part-way leaves at most an uncommitted folder,
-which the next run overwrites; it resumes after the last committed batch.
-Superseded versions written by the same run are removed once the next
-version is committed.
+The state is stored by order month (:mod:`tillbook.operators.months`), and a
+batch rewrites only the months that it touches: those that its lines belong to,
+and those that a corrected line leaves.  Each commit records the last batch it
+includes, and a restarted run resumes after it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.dedupe import latest_per_key
+from tillbook.operators.dedupe import latest_per_key, latest_rank
+from tillbook.operators.months import MONTH, MonthlyTable, month_of
 from tillbook.session import join_path
-from tillbook.sources.landing import filesystem_for
 
 MERGED_COLUMNS = [
     "transaction_id", "order_date", "product_id", "customer_id", "store_id", "quantity",
     "unit_price", "discount", "return_date", "return_flag", "is_return", "ship_cost", "loaded_at",
 ]
 
+MERGED_SCHEMA = (
+    "transaction_id string, order_date date, product_id string, customer_id string, store_id string, quantity decimal(12,3), "
+    "unit_price decimal(10,2), discount decimal(9,6), return_date date, return_flag int, is_return boolean, "
+    "ship_cost decimal(10,2), loaded_at timestamp")
+
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per transaction id: the latest loaded version (ties: smallest other columns)."""
@@ -46,60 +48,39 @@ class MergeTarget:
     """A current-state table with a commit log, under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.folder = folder.rstrip("/")
-        self._made: list[int] = []
-
-    def _commits(self) -> list[dict]:
-        from pyarrow import fs
-
-        filesystem, base = filesystem_for(join_path(self.folder, "commits"))
-        if filesystem.get_file_info(base).type == fs.FileType.NotFound:
-            return []
-        out = []
-        for entry in filesystem.get_file_info(fs.FileSelector(base)):
-            if entry.base_name.endswith(".json") and not entry.base_name.startswith("."):
-                with filesystem.open_input_stream(entry.path) as stream:
-                    out.append(json.loads(stream.read().decode("utf-8")))
-        return sorted(out, key=lambda c: c["version"])
+        self.lines = MonthlyTable(spark, join_path(self.folder, "lines"), MERGED_SCHEMA)
 
     def last_commit(self) -> dict | None:
-        commits = self._commits()
-        return commits[-1] if commits else None
-
-    def _state_path(self, version: int) -> str:
-        return join_path(self.folder, "state", f"v={version}")
+        return self.lines.last_commit()
 
     def current(self) -> DataFrame | None:
-        commit = self.last_commit()
-        if commit is None:
-            return None
-        return self.spark.read.parquet(self._state_path(commit["version"]))
-
-    def _commit(self, version: int, last_batch: str) -> None:
-        filesystem, base = filesystem_for(join_path(self.folder, "commits"))
-        filesystem.create_dir(base, recursive=True)
-        temporary = f"{base}/.{version}.json.tmp"
-        with filesystem.open_output_stream(temporary) as stream:
-            stream.write(json.dumps({"version": version, "last_batch": last_batch}).encode("utf-8"))
-        filesystem.move(temporary, f"{base}/{version}.json")
-
-    def _remove(self, version: int) -> None:
-        filesystem, path = filesystem_for(self._state_path(version))
-        filesystem.delete_dir(path)
+        return None if self.last_commit() is None else self.lines.read().select(MERGED_COLUMNS)
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The batch's lines that are new or later than the version held, with the month that each leaves.
+
+        They are written once: finding them is the only step that looks at all
+        transaction ids.
+        """
+        held = self.lines.read()
+        rank = latest_rank(MERGED_COLUMNS, "transaction_id", "loaded_at")
+        former = held.select(F.col("transaction_id").alias("_id"), rank.alias("_held"), F.col(MONTH).alias("left_month"))
+        incoming = latest_versions(batch)
+        found = incoming.join(former, incoming["transaction_id"] == former["_id"], "left").where(
+            F.col("_id").isNull() | (rank < F.col("_held")))
+        path = join_path(self.folder, "changes", f"v={self.lines.next_version()}")
+        found.select(*MERGED_COLUMNS, month_of(F.col("order_date")).alias(MONTH), "left_month").write.mode("overwrite").parquet(path)
+        return batch.sparkSession.read.parquet(path)
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:
-        """Merge one batch and commit it as the next version."""
-        commit = self.last_commit()
-        version = 0 if commit is None else commit["version"] + 1
-        rows = batch.select(MERGED_COLUMNS)
-        if commit is not None:
-            rows = self.current().select(MERGED_COLUMNS).unionByName(rows)
-        latest_versions(rows).write.mode("overwrite").parquet(self._state_path(version))
-        self._commit(version, batch_id)
-        if commit is not None and commit["version"] in self._made:
-            self._remove(commit["version"])
-        self._made.append(version)
+        """Merge one batch and commit it; months without changes keep their files."""
+        changes = self._changes(batch)
+        pairs = changes.select(MONTH, "left_month").distinct().collect()
+        touched = {m for pair in pairs for m in pair if m is not None}
+        moved = changes.select("transaction_id")
+        kept = self.lines.read(touched).join(moved, "transaction_id", "left_anti")
+        self.lines.replace(kept.unionByName(changes.drop("left_month")), touched, last_batch=batch_id)
 
     def run(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
         """Apply the batches from the last committed one on, in order.

@@ -89,8 +89,9 @@ def clean_customers(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     return raw.where(F.col("CustomerID").isNotNull()).select(cols)
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """Raw product records to the 7 staging columns (list price and stamp dropped)."""
+def clean_products(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+    """Raw product records to the 7 staging columns (list price dropped)."""
+    extra = [F.col("loaded_at")] if keep_loaded_at else []
     return raw.where(F.col("ProductID").isNotNull()).select(
         F.col("ProductID").alias("product_id"),
         F.col("ProductName").alias("product_name"),
@@ -99,6 +100,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         F.col("Brand").alias("brand"),
         F.col("CostPrice").cast(PRICE).alias("cost_price"),
         F.col("Tier").alias("tier"),
+        *extra,
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import history, quarantine, staging
 from tillbook.operators.merge import MergeTarget, day_batches, latest_versions
 from tillbook.plans.model import RetailModel
+from tillbook.plans.monthly_mart import MonthlyMart
 from tillbook.session import ensure_checkpoint_dir, join_path, shared_work_dir
 
 
@@ -35,6 +36,12 @@ def sales_quarantine(spark: SparkSession, tables_dir: str, location: str | None
     return quarantine.per_rule(written)
 
 
+def last_day(target: MergeTarget) -> dt.date | None:
+    """The last load day that was merged; more of it may have been loaded since."""
+    commit = target.last_commit()
+    return None if commit is None else dt.date.fromisoformat(commit["last_batch"])
+
+
 def incremental_sales_merge(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Upsert the sale lines of all load days since the last run into a current-state table.
 
@@ -43,12 +50,30 @@ def incremental_sales_merge(spark: SparkSession, tables_dir: str, location: str
     target = MergeTarget(spark, location or shared_work_dir(spark, "merge"))
     m = RetailModel.from_folder(spark, tables_dir)
     staged = staging.clean_sales(m.raw.sales_txn, keep_loaded_at=True)
-    commit = target.last_commit()
-    since = None if commit is None else dt.date.fromisoformat(commit["last_batch"])
-    merged = target.run(day_batches(staged, since=since))
+    merged = target.run(day_batches(staged, since=last_day(target)))
     return latest_versions(staged) if merged is None else merged
 
 
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str, location: str | None = None,
+                             days_per_step: int | None = None) -> DataFrame:
+    """Keep the monthly revenue mart correct as new, corrected and late sale lines arrive.
+
+    All load days since the last run are applied at once, or ``days_per_step``
+    at a time; after each step the mart is complete, and only months with
+    changed lines were rewritten.
+    """
+    location = location or shared_work_dir(spark, "monthly-mart")
+    m = RetailModel.from_folder(spark, tables_dir)
+    target = MergeTarget(spark, join_path(location, "sales"))
+    mart = MonthlyMart(spark, join_path(location, "revenue_monthly"))
+    # An earlier run may have stopped between its merge and its mart.
+    mart.refresh(target.lines, m.current_products, m.current_stores)
+    for batch in day_batches(staging.clean_sales(m.raw.sales_txn, keep_loaded_at=True), days_per_step, since=last_day(target)):
+        target.apply(*batch)
+        mart.refresh(target.lines, m.current_products, m.current_stores)
+    return mart.rows()
+
+
 def customer_history_snapshot(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Build the customer history by merging each month of loads into a history table.
 

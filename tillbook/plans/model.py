@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.labels import DEFAULT_AS_OF
 from tillbook.operators import enrich, staging
-from tillbook.operators.dedupe import current_customers
+from tillbook.operators.dedupe import current_customers, latest_per_key
 from tillbook.plans import marts
 from tillbook.sources.raw import RawTables
 
@@ -62,11 +62,14 @@ class RetailModel:
     def enriched(self) -> DataFrame:
         return enrich.enrich_sales(self.sales, self.tiered_products, self.stores)
 
+    @cached_property
+    def current_products(self) -> DataFrame:
+        """One record per product id: the latest loaded one."""
+        return latest_per_key(staging.clean_products(self.raw.product_catalog, keep_loaded_at=True), "product_id").drop("loaded_at")
+
     @cached_property
     def current_stores(self) -> DataFrame:
         """One record per store id: the latest loaded one."""
-        from tillbook.operators.dedupe import latest_per_key
-
         stamped = staging.clean_stores(self.raw.store_master, self.raw.city_remap, keep_loaded_at=True)
         return latest_per_key(stamped, "store_id").drop("loaded_at")
 
