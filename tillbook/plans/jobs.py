@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import labels, text
 from tillbook.functions.money import money, ratio
 from tillbook.operators import enrich, staging
-from tillbook.plans import analytics, marts, models, reports
+from tillbook.plans import analytics, baskets, customer_value, marts, models, reports, restatement, variance
 from tillbook.plans.model import RetailModel
 from tillbook.session import join_path, shared_work_dir
 
@@ -402,6 +402,46 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.monthly_forecast(_model(spark, tables_dir).fact)
 
 
+def customer_value_prediction(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predict each customer's revenue of the coming half-year; the model and its measured quality are saved."""
+    model_dir = model_dir or shared_work_dir(spark, "models", "customer_value")
+    fact = _model(spark, tables_dir).fact
+    predicted = customer_value.predict_value(fact, model_dir)
+    customer_value.save_quality(fact, customer_value.prediction_quality(predicted, fact), model_dir)
+    return predicted
+
+
+# comparisons ----------------------------------------------------------------
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue and returns as known at every later month-end."""
+    raw = _model(spark, tables_dir).raw.sales_txn
+    last_load = raw.agg(F.max("loaded_at")).first()[0]
+    return restatement.revenue_restatement(staging.clean_sales(raw, keep_loaded_at=True), F.lit(last_load))
+
+
+def cross_sell_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that the same customers buy, with their lift."""
+    return baskets.cross_sell(_model(spark, tables_dir).fact)
+
+
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's revenue change by volume, price, discount and product range."""
+    return variance.revenue_bridge(_model(spark, tables_dir).fact)
+
+
+def returns_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns and what they cost by region, product and reason."""
+    m = _model(spark, tables_dir)
+    return variance.returns_by_reason(m.fact, m.raw.return_notes)
+
+
+def budget_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue against budget by month, region and category."""
+    m = _model(spark, tables_dir)
+    return variance.budget_variance(m.fact, m.raw.revenue_budget)
+
+
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar mart over the span of the sales: first to last order date."""
     sales = _model(spark, tables_dir).sales

@@ -51,9 +51,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("StoreManager", _S), ("loaded_at", _TS),
     ),
     "city_remap": _schema(("placeholder", _S), ("city", _S)),
+    "return_notes": _schema(("ReturnNoteID", T.LongType()), ("TransactionID", _S), ("Reason", _S), ("loaded_at", _TS)),
+    "revenue_budget": _schema(
+        ("BudgetLineID", T.LongType()), ("BudgetMonth", _S), ("Region", _S), ("Category", _S), ("BudgetRevenue", _D), ("loaded_at", _TS),
+    ),
 }
 
-# The four tables the load step replaces; city_remap is a lookup table.
+# The four tables the load step replaces; the others are read as they are.
 RAW_TABLES = ["sales_txn", "customer_master", "product_catalog", "store_master"]
 
 # The key column of each raw table (its first column).
