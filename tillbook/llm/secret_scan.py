@@ -20,14 +20,19 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillbook.llm.storage import stored
 
-NAMES = r"(?i)(passw|pwd|secret|token|api_?key|auth(?!or)|credential|private_?key)"
+NAMES = r"(?i)(?:passw|pwd|secret|token|api_?key|auth(?!or)|credential|private_?key)"
 #: What stands between a name and its value; the first, cheap condition spares most places the second.
 _ASSIGNED = r"(?<=[=:\s\"'])(?<=[=:]\s{0,3}[\"']?)(?<=" + NAMES + r"[\w\-]{0,20}[\"']?\s{0,3}[=:]{1,2}\s{0,3}[\"']?)"
 #: An assigned value: up to its closing quote, or else to a blank, the next parameter of an address, or closing punctuation.
-_GIVEN = r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?![\s"'=:])[^\s&]+(?:&(?!\w+=)[^\s&]*)*(?<![,;.)\]}"']))"""
+#: Possessive repeats never go back, so neither the length of a value nor its number of parts takes stack.
+_CLOSING = r"""[,;.)\]}"']*+"""
+_GIVEN = (r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|(?![\s"'=:])(?:""" + _CLOSING
+          + r"""(?:[^\s&,;.)\]}"']++|&(?!\w+=)))++)""")
 #: A run of at least 12 key characters with a digit.
 _RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
 VALUE = f"{_ASSIGNED}{_GIVEN}|{_RUN}"
+#: The same places, with the 40 characters before each as the first group.
+_PLACED = rf"(?={VALUE})(?<=([\s\S]{{40}}|^[\s\S]{{0,39}}))(?:{VALUE})"
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$|^AIza[A-Za-z0-9_-]{35}$"
 #: Frequent words and word parts of the four languages, to measure how much of a value is language.
 DICTIONARY = [
@@ -38,25 +43,47 @@ DICTIONARY = [
 ]
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "slashes", "in_address", "assigned", "named"]
 MAX_TRAINING_ROWS = 50_000
+SUM_BLOCK = 256
 REPLACEMENT = "<SECRET>"
 
 
+def _with(value, body):
+    """``body`` of a value that is computed once, however often the body's own functions use it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running_sum(sizes):
+    """For each size, the sum of those before it."""
+    sums = F.aggregate(sizes, F.array(F.lit(0)), lambda out, n: F.concat(out, F.array(F.element_at(out, -1) + n)))
+    return F.slice(sums, F.lit(1), F.size(sizes))
+
+
+def _begins(sizes):
+    """A running sum of many sizes: within blocks, then over blocks, as each step copies what it has so far."""
+    def joined(blocks):
+        before = _running_sum(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b)))
+        return F.flatten(F.zip_with(blocks, before, lambda block, start: F.transform(_running_sum(block), lambda at: at + start)))
+
+    return _with(sizes, lambda sizes: _with(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / SUM_BLOCK).cast("int")),
+        lambda k: F.slice(sizes, k * SUM_BLOCK + 1, F.lit(SUM_BLOCK))), joined))
+
+
 def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each place of a candidate: doc_id, number, value, the text before it, and its features."""
     # A value begins where the text between the values before it, and those values, end.
-    ends = F.aggregate(F.sequence(F.lit(0), F.size("_found") - 1), F.array(F.lit(1)), lambda out, k: F.concat(out, F.array(
-        F.element_at(out, -1) + F.char_length(F.get("_between", k)) + F.char_length(F.get("_found", k)))))
+    gaps = F.slice(F.transform(F.split("_text", VALUE), F.char_length), F.lit(1), F.size("_found"))
+    places = _with(gaps, lambda gaps: F.zip_with(
+        _begins(F.zip_with("_found", gaps, lambda value, gap: F.char_length(value) + gap)), gaps, lambda begin, gap: begin + gap + 1))
     rows = (
         documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"))
         .withColumn("_found", F.regexp_extract_all("_text", F.lit(VALUE), F.lit(0)))
         .where(F.size("_found") > 0)
-        .withColumn("_between", F.split("_text", VALUE))
-        .withColumn("_ends", ends)
-        .select("doc_id", "_text", "_between", "_ends", F.posexplode("_found").alias("number", "value"))
-        .withColumn("_at", F.get("_ends", "number") + F.char_length(F.get("_between", "number")))
-        .drop("_between", "_ends")
-        .withColumn("before", F.substring("_text", F.greatest(F.col("_at") - 40, F.lit(1)), F.least(F.col("_at") - 1, F.lit(40))))
-        .drop("_text")
+        .withColumn("_before", F.regexp_extract_all("_text", F.lit(_PLACED), F.lit(1)))
+        .withColumn("_at", places)
+        # Only what belongs to a place goes into its row, not the text.
+        .select("doc_id", F.posexplode(F.arrays_zip(F.col("_found").alias("value"), F.col("_at").alias("at"), F.col("_before").alias("before"))))
+        .select("doc_id", F.col("pos").alias("number"), "col.value", F.col("col.at").alias("_at"), "col.before")
     )
     length = F.char_length("value")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
