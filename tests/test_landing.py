@@ -1,5 +1,6 @@
 """Landing-folder ingest on files made up for the test in a fresh folder."""
 
+import collections
 import os
 import tempfile
 
@@ -79,6 +80,8 @@ def test_convert_reports_failures_and_keeps_going(spark, folder):
     tables = {r.table_name: r for r in landing.parquet_tables(spark, out + "/parquet").collect()}
     assert tables["store_list"].rows == 1 and tables["store_list"].columns == 2
     assert "sales_1" not in tables and "empty" not in tables
+    counts = {r.status: r.files for r in spark.read.parquet(out + "/parquet_summary").collect()}
+    assert counts == collections.Counter(r.status for r in status.values())
 
 
 def test_ingest_twice_same_rows_newer_stamp(spark, folder):

@@ -83,5 +83,13 @@ def test_landing_stream_takes_each_file_once(spark):
     landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
     got = sorted((r.file_path, r.TransactionID, r.UnitPrice) for r in landing_stream.landed_records(spark, target).collect())
     assert got == [("a/0.csv", "T0", 1.5), ("a/_partial.csv", "T1", 2.5), ("b/later.csv", "T2", 3.0), ("c/copy/_partial.csv", "T1", 2.5)]
-    failures = [r.file_path for r in spark.read.parquet(os.path.join(target, "failures")).collect()]
-    assert failures == ["a/empty.csv"]
+    assert [r.file_path for r in landing_stream.landing_failures(spark, target).collect()] == ["a/empty.csv"]
+    # One file is only touched, one was still being written at first, and one is empty by now.
+    os.utime(os.path.join(root, "b/later.csv"))
+    put("a/0.csv", (header + "T0,2024-01-01,P1,C1,S1,1,1.5,NA,,N,\nT5,2024-01-01,P1,C1,S1,1,5,NA,,N,\n").encode())
+    put("c/copy/_partial.csv", b"")
+    put("a/empty.csv", (header + "T6,2024-01-01,P1,C1,S1,1,6,NA,,N,\n").encode())
+    landing_stream.start_landing_ingest(spark, root, target, ck).awaitTermination()
+    got = sorted((r.file_path, r.TransactionID) for r in landing_stream.landed_records(spark, target).collect())
+    assert got == [("a/0.csv", "T0"), ("a/0.csv", "T5"), ("a/_partial.csv", "T1"), ("a/empty.csv", "T6"), ("b/later.csv", "T2")]
+    assert [r.file_path for r in landing_stream.landing_failures(spark, target).collect()] == ["c/copy/_partial.csv"]

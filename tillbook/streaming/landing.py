@@ -3,16 +3,17 @@
 Spark's built-in file stream sources skip names starting with '_' or '.',
 and partial exports use such names, so the folder is read through a small
 streaming data source (Spark's Python data source API).  A log names every
-file once, when it is first seen, and the offset counts the log's entries; so a
-file is taken however old its time stamp is.  Each micro-batch covers the
-entries since the last one, one input partition per file.  Each file is decoded
+file when it is first seen and whenever its time stamp has changed since, and the
+offset counts the log's entries; so a file is taken however old its time stamp
+is.  Each micro-batch covers the entries since the last one, one input partition per file.  Each file is decoded
 (UTF-8, else latin-1) and parsed in the task; a file that is not a sale-line
 export yields no records, and one that cannot be read yields a failure row
 with its reason instead of stopping the stream.
 
 The sink writes each micro-batch under ``batch=<id>`` with overwrite, so a
-batch replayed after a restart replaces its own output: no file is loaded
-twice and none is lost.
+batch replayed after a restart replaces its own output.  It also notes the files
+of the batch, and of a file that was read again (touched, or still being written
+at first) only the latest reading counts: no record is there twice and none is lost.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def _listing(root: str) -> list[tuple[int, str, str]]:
 
 
 class _LandingReader(DataSourceStreamReader):
-    """Hands out every file once, whatever its time or name.
+    """Hands out every file once, and again when it has changed, whatever its time or name.
 
     The files found at each look are written to a log before they are read, one
     numbered entry each; the stream's offset is the number of the last entry.
@@ -74,18 +75,18 @@ class _LandingReader(DataSourceStreamReader):
     def __init__(self, root: str, log: str):
         self.root = root
         self.log = log
+        self._read: dict[int, list] = {}  # entries never change, so each is opened once
 
     def _entries(self) -> dict[int, list]:
         from pyarrow import fs
 
         filesystem, base = filesystem_for(self.log)
         filesystem.create_dir(base, recursive=True)
-        found = {}
         for entry in filesystem.get_file_info(fs.FileSelector(base)):
-            if entry.base_name.endswith(".json"):
+            if entry.base_name.endswith(".json") and int(entry.base_name[:-5]) not in self._read:
                 with filesystem.open_input_stream(entry.path) as stream:
-                    found[int(entry.base_name[:-5])] = json.loads(stream.read())
-        return found
+                    self._read[int(entry.base_name[:-5])] = json.loads(stream.read())
+        return self._read
 
     def initialOffset(self) -> dict:
         return {"entry": 0}
@@ -105,12 +106,13 @@ class _LandingReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         entries = self._entries()
-        return [_FilePartition(rel, uri) for number in range(start["entry"] + 1, end["entry"] + 1)
-                for _, rel, uri in entries[number]]
+        files = {rel: uri for number in range(start["entry"] + 1, end["entry"] + 1) for _, rel, uri in entries[number]}
+        return [_FilePartition(rel, uri) for rel, uri in files.items()]
 
     def read(self, partition: _FilePartition):
         if not partition.rel.endswith(".csv"):
             return
+        yield ("file", partition.rel, None, *([None] * len(SALE_LINE_COLUMNS)))
         try:
             text, _ = decode(read_bytes(partition.uri))
             if not text:
@@ -158,12 +160,13 @@ def typed_records(batch: DataFrame) -> DataFrame:
 
 def start_landing_ingest(spark: SparkSession, root: str, target_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Append the records of newly landed files to ``<target>/records`` and failures to
-    ``<target>/failures``."""
+    """Append the records of new and changed files to ``<target>/records``, failures to
+    ``<target>/failures`` and the names of the files to ``<target>/files``."""
     target = target_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        batch.where(F.col("kind") == "file").select("file_path").write.mode("overwrite").parquet(f"{target}/files/batch={batch_id}")
         typed_records(batch).write.mode("overwrite").parquet(f"{target}/records/batch={batch_id}")
         batch.where(F.col("kind") == "failed").select("file_path", "reason").write.mode("overwrite").parquet(
             f"{target}/failures/batch={batch_id}"
@@ -177,5 +180,16 @@ def start_landing_ingest(spark: SparkSession, root: str, target_dir: str, checkp
 
 
 def landed_records(spark: SparkSession, target_dir: str) -> DataFrame:
-    """All records appended so far (the batch folders are partitions of one table)."""
-    return spark.read.parquet(target_dir.rstrip("/") + "/records").drop("batch")
+    """The records of every landed file, from its latest reading (the batch folders are partitions of one table)."""
+    return _latest_reading(spark, target_dir, "records")
+
+
+def landing_failures(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The files that cannot be read as they are now, with the reason."""
+    return _latest_reading(spark, target_dir, "failures")
+
+
+def _latest_reading(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
+    folder = target_dir.rstrip("/")
+    latest = spark.read.parquet(f"{folder}/files").groupBy("file_path").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{folder}/{table}").join(latest, ["file_path", "batch"], "left_semi").drop("batch")
