@@ -9,7 +9,6 @@ one, so that tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,12 +45,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     return spark
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the session options the jobs assume (idempotent)."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -109,9 +102,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
