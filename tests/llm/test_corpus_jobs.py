@@ -151,6 +151,23 @@ def test_boilerplate_is_counted_by_documents(spark):
     assert {r.text for r in kept if 200 <= r.doc_id < 300} == {"\n".join(copied)}
 
 
+def test_a_large_menu_does_not_hide_pages_and_changed_copies_stay(spark):
+    # Invented pages: few words of their own under a large menu, and copies of one text with one changed word each.
+    rng = random.Random(6)
+    own = lambda n: " ".join(f"w{rng.random()}" for _ in range(n))
+    menu = "\n".join(own(10) for _ in range(10))
+    pages = [(i, f"{own(8)}\n{menu}", "h") for i in range(400)]
+    lines = [own(n).split() for n in (9, 14, 5, 30, 8, 12, 22)]
+    for i in range(400):
+        changed = [list(line) for line in lines]
+        line = rng.choice(changed)
+        line[rng.randrange(len(line))] = f"changed{i}"
+        pages.append((1000 + i, "\n".join(map(" ".join, changed)), "h"))
+    rated = line_quality.rate_documents(spark.createDataFrame(pages, "doc_id int, text string, source string")).collect()
+    assert {r.doc_id for r in rated if r.kept} == set(range(1000, 1400))
+    assert all(r.boilerplate == (list(range(1, 11)) if r.doc_id < 1000 else []) for r in rated)
+
+
 def test_raked_weights_meet_the_targets(documents):
     targets = {"source": {"s0": 0.5, "s1": 0.3, "(none)": 0.2}}
     mixed = source_mixing.mix(documents, targets).collect()
