@@ -90,6 +90,20 @@ def test_shared_passages_are_found_by_chunks(documents):
     assert not found & set(range(5, 40))
 
 
+def test_every_passage_of_just_over_fifty_words_is_found(spark):
+    # Invented texts: 500 passages of 51 short words, each in two documents at different places.
+    rng = random.Random(12)
+    prose = lambda n: " ".join("".join(rng.choices("abdeilmnorstu", k=rng.randint(2, 8))) for _ in range(n))
+    texts = []
+    for _ in range(500):
+        passage = prose(51)
+        texts += [f"{prose(rng.randint(5, 60))} {passage} {prose(rng.randint(5, 60))}" for _ in range(2)]
+    found = chunk_dedup.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(i, i - 1) for i in range(1, 1000, 2)]
+    for r in found:
+        assert texts[r.doc_id].encode()[r.start:r.end] in texts[r.first_doc_id].encode()
+
+
 def test_equal_texts_are_cut_alike():
     rng = np.random.default_rng(7)
     for _ in range(50):

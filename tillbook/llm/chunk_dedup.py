@@ -1,9 +1,11 @@
 """Find passages that documents repeat, by content-defined chunks.
 
-A gear hash rolls over the bytes of a text and cuts it where its last bits are
-zero, so cuts depend on the 16 bytes before them only and find each other again
-after an insertion.  Chunks are compared by digest.  The first place of a chunk,
-by document and position, keeps it; runs of later ones are repeated passages.
+A gear hash rolls over the bytes of a text and cuts it where the hash is larger
+than at the positions around it.  Cuts depend on the bytes near them only, so they
+find each other again after an insertion, and chunks vary little in size, so whole
+chunks cover most of any passage.  Chunks are compared by digest.  The first place
+of a chunk, by document and position, keeps it; runs of later ones are repeated
+passages.
 """
 
 from __future__ import annotations
@@ -17,11 +19,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, Window
 
 from tillbook.llm import textbytes
+from tillbook.llm.storage import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Bits of the rolling hash that are zero at a cut: chunks of 32 bytes on average.
-CUT_BITS = 5
+#: Positions on either side that a cut's hash exceeds, a power of two: chunks of 33 bytes on average.
+AROUND = 16
 #: A longer stretch without a cut is split, so that no chunk is larger.
 MAX_CHUNK = 1024
 #: Shorter runs of repeated chunks are turns of phrase, not passages.
@@ -39,7 +42,17 @@ def cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         begin = begin[begin < offsets[1:, None]]
         longer[begin] = rolling[begin]
         rolling = longer
-    return np.flatnonzero(rolling >> np.uint16(16 - CUT_BITS) == 0) + 1
+    # Zeros between the texts keep each text's cuts to itself.
+    place = np.arange(len(data)) + np.repeat(np.arange(1, len(offsets)) * AROUND, np.diff(offsets))
+    spaced = np.zeros(len(data) + len(offsets) * AROUND, np.uint16)
+    spaced[place] = rolling
+    highest = spaced
+    span = 1
+    while span < AROUND:  # the highest of the last 2 * span hashes from two of span hashes
+        longer = highest.copy()
+        np.maximum(highest[span:], highest[:-span], out=longer[span:])
+        highest, span = longer, 2 * span
+    return np.flatnonzero((rolling > highest[place - 1]) & (rolling >= highest[place + AROUND])) + 1
 
 
 def _bounds(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -78,10 +91,10 @@ def repeated_passages(
     documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     chunks = documents.mapInArrow(_chunked, f"doc_id {id_type}, k int, start bigint, size int, digest bigint")
-    first = (
+    # Written, so that a chunk which very many documents hold can be split in the join.
+    first = stored(
         chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-        .where("first != last").select("digest", "first")
-    )
+        .where("first != last").select("digest", "first"), "first-chunks")
     later = chunks.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first")).select(
         "doc_id", "k", "start", "size", F.col("first.doc_id").alias("first_doc_id")).dropDuplicates(["doc_id", "k"])
     in_text = Window.partitionBy("doc_id").orderBy("k")
