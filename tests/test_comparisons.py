@@ -173,3 +173,50 @@ def test_customer_value_uses_nothing_after_the_cutoff(spark, small_tables, tmp_p
     changed = fact.withColumn("revenue_net", F.when(F.col("order_date") >= F.lit(customer_value.CUTOFF), 0).otherwise(F.col("revenue_net")))
     assert sorted(customer_value.predict_value(changed.where("order_date < '2024-09-01'")).collect()) == sorted(predicted.collect())
     assert {r[0] for r in customer_value.predict_value(fact.where("order_date >= '2024-01-01'")).select("predicted_revenue").distinct().collect()} == {0.0}
+
+
+def quotient(part, whole, digits="0.0001"):
+    return None if not whole or part is None else (decimal.Decimal(part) / decimal.Decimal(whole)).quantize(decimal.Decimal(digits), "ROUND_HALF_UP")
+
+
+def test_product_classes_follow_the_revenue_above(spark, fact, odd_tables):
+    revenue = {p: total(r["revenue_net"] for r in v) or 0 for (p,), v in grouped(fact, "product_id").items() if p is not None}
+    whole, expected = sum(revenue.values()), {}
+    for product, own in revenue.items():
+        higher = [v for v in revenue.values() if v > own]
+        above = sum(higher)
+        name = "A" if above < whole * decimal.Decimal("0.8") else "B" if above < whole * decimal.Decimal("0.95") else "C"
+        expected[product] = (own, len(higher) + 1, quotient(above, whole), name)
+    got = {r.product_id: (r.revenue, r.revenue_rank, r.share_above, r.abc_class) for r in jobs.product_abc(spark, odd_tables).collect()}
+    assert got == expected
+
+
+def test_customer_deciles_follow_the_customers_above(spark, fact, odd_tables):
+    revenue = [total(r["revenue_net"] for r in v) or 0 for (c,), v in grouped(fact, "customer_id").items() if c is not None]
+    deciles = collections.defaultdict(list)
+    for own in revenue:
+        deciles[1 + 10 * sum(v > own for v in revenue) // len(revenue)].append(own)
+    whole = sum(revenue)
+    got = {r.decile: r for r in jobs.customer_pareto(spark, odd_tables).collect()}
+    assert {d: (r.customers, r.revenue, r.share) for d, r in got.items()} == {
+        d: (len(v), sum(v), quotient(sum(v), whole)) for d, v in deciles.items()}
+    for d, r in got.items():
+        assert abs(r.cumulative_share - sum(sum(v) for k, v in deciles.items() if k <= d) / whole) <= decimal.Decimal("0.0001")
+
+
+def test_store_performance_covers_every_current_store(spark, model, fact, odd_tables):
+    sold = grouped(fact, "store_id")
+    stores = [r.asDict() for r in model.current_stores.collect()]
+    net = {s["store_id"]: total(r["revenue_net"] for r in sold.get((s["store_id"],), [])) for s in stores}
+    got = {r.store_id: r for r in jobs.store_performance(spark, odd_tables).collect()}
+    assert got.keys() == net.keys()
+    for store in stores:
+        name = store["store_id"]
+        lines, r = sold.get((name,), []), got[name]
+        assert (r.lines, r.transactions) == (len(lines), len({x["transaction_id"] for x in lines} - {None}))
+        assert r.revenue == net[name]
+        assert r.gross_profit_margin == quotient(total(x["gross_profit"] for x in lines), net[name])
+        assert r.return_rate == quotient(sum(bool(x["is_return"]) for x in lines), len(lines))
+        assert r.revenue_per_sqft == quotient(net[name], store["square_footage"], "0.01")
+        rivals = [net[s["store_id"]] for s in stores if s["region"] == store["region"]]
+        assert r.region_rank == 1 + sum(v is not None and (net[name] is None or v > net[name]) for v in rivals)
