@@ -68,6 +68,17 @@ def test_groups_match_all_pairs(spark, rows, monkeypatch, light, small_blocks):
     assert sorted(repr(tuple(r)) for r in got.collect()) == expected(rows)
 
 
+def test_long_words_of_two_letters_stay_apart(spark):
+    """Invented words of 4096 letters: each half repeats the one before with its letters swapped."""
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate({97: 98, 98: 97})
+    swapped = word.translate({97: 98, 98: 97})
+    rows = [(1, word, None, None), (2, swapped, None, None), (3, f"w x y z {word} w x y z {swapped}", None, None)]
+    got = jaccard_join.overlapping_groups(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(repr(tuple(r)) for r in got.collect()) == expected(rows)
+
+
 def test_boundary_is_where_subsets_get_dearer_than_lists():
     assert jaccard_join.boundary({}) == 0
     assert jaccard_join.boundary({5: (10, 1000), 20: (1000, 2000)}) == 5
