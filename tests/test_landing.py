@@ -84,6 +84,15 @@ def test_convert_reports_failures_and_keeps_going(spark, folder):
     assert counts == collections.Counter(r.status for r in status.values())
 
 
+def test_folder_without_a_convertible_file_has_no_tables(spark):
+    root = tempfile.mkdtemp(prefix="tillbook-landing-")
+    for rel in ("a/sales_1.csv", "b/sales_1.csv"):
+        write(root, rel, b"Id,Text\n1,one\n")
+    out = tempfile.mkdtemp(prefix="tillbook-landed-") + "/parquet"
+    assert [r.status for r in warehouse.convert_landing(spark, root, out).collect()] == ["failed", "failed"]
+    assert landing.parquet_tables(spark, out).collect() == []
+
+
 def test_ingest_twice_same_rows_newer_stamp(spark, folder):
     import datetime as dt
 
