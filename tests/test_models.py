@@ -54,3 +54,22 @@ def test_return_scores_repeat_exactly(spark, small_tables):
     a = sorted((r.transaction_id, round(r.return_probability, 12)) for r in first.collect())
     b = sorted((r.transaction_id, round(r.return_probability, 12)) for r in again.collect())
     assert a == b
+
+
+def watched(df):
+    """The same rows, and a counter of how many were read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def rows(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(rows, df.schema), read
+
+
+def test_return_model_reads_the_lines_once(spark, small_tables):
+    m = RetailModel.from_folder(spark, small_tables)
+    lines, read = watched(m.enriched)
+    models.return_risk(lines, m.current_customers)[0].count()
+    assert read.value == m.enriched.count()

@@ -34,7 +34,7 @@ from tillbook.functions import text
 from tillbook.functions.money import money
 from tillbook.operators.joins import join_splitting_hot_keys
 from tillbook.plans.analytics import customer_summary
-from tillbook.session import ensure_checkpoint_dir
+from tillbook.session import ensure_checkpoint_dir, stored
 
 RETURN_SPLIT = dt.date(2024, 7, 1)
 CATEGORICAL = ["category", "store_type", "region", "product_tier", "discount_band", "segment",
@@ -95,7 +95,8 @@ def return_risk(enriched: DataFrame, current_customers: DataFrame, model_dir: st
     report with the test AUC, mean probability and return rate.  With
     ``model_dir`` the fitted pipeline and the report are saved there.
     """
-    features = return_features(enriched, current_customers)
+    # Each stage of the pipeline reads the lines once more.
+    features = stored(return_features(enriched, current_customers), "return-features")
     train = features.where(F.col("order_date") < F.lit(split))
     test = features.where(F.col("order_date") >= F.lit(split))
     fitted = return_pipeline().fit(train)
