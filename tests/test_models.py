@@ -73,3 +73,10 @@ def test_return_model_reads_the_lines_once(spark, small_tables):
     lines, read = watched(m.enriched)
     models.return_risk(lines, m.current_customers)[0].count()
     assert read.value == m.enriched.count()
+
+
+def test_segments_read_the_lines_once(spark, small_tables):
+    fact = RetailModel.from_folder(spark, small_tables).fact
+    lines, read = watched(fact)
+    models.customer_segments(lines).count()
+    assert read.value == fact.count()

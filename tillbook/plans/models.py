@@ -132,7 +132,8 @@ def load_return_model(model_dir: str) -> PipelineModel:
 
 def customer_segments(fact: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """K-means segment of each buying customer from scaled log recency, frequency and value."""
-    summary = customer_summary(fact)
+    # Scaling, clustering and the result each read the summary.
+    summary = stored(customer_summary(fact), "customer-summary")
     # A buyer without a dated line counts as the longest absent one.
     oldest = summary.agg(F.max("recency_days")).first()[0] or 0
     feats = summary.select(
