@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tillbook.plans import models
+from tillbook.plans import customer_value, models
 from tillbook.plans.analytics import customer_summary
 from tillbook.plans.model import RetailModel
 
@@ -80,3 +80,10 @@ def test_segments_read_the_lines_once(spark, small_tables):
     lines, read = watched(fact)
     models.customer_segments(lines).count()
     assert read.value == fact.count()
+
+
+def test_value_prediction_reads_the_lines_a_few_times(spark, small_tables):
+    fact = RetailModel.from_folder(spark, small_tables).fact
+    lines, read = watched(fact)
+    customer_value.predict_value(lines).count()
+    assert read.value <= 5 * fact.count()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import with_beyond_count
-from tillbook.session import ensure_checkpoint_dir, join_path
+from tillbook.session import ensure_checkpoint_dir, join_path, stored
 
 CUTOFF = dt.date(2024, 7, 1)
 
@@ -52,8 +52,9 @@ def predict_value(fact: DataFrame, model_dir: str | None = None, cutoff: dt.date
     assembler = VectorAssembler(inputCols=["log_rate"], outputCol="features")
     start = _shifted(cutoff, -12)
     known = revenue_between(lines, start, _shifted(start, 6))
-    history = assembler.transform(buying_rate(lines, start).join(known, "customer_id", "left").select(
-        "customer_id", "log_rate", F.greatest(F.coalesce("revenue", F.lit(0.0)), F.lit(0.0)).alias("revenue")))
+    # The regression reads its rows once for each of its steps.
+    history = assembler.transform(stored(buying_rate(lines, start).join(known, "customer_id", "left").select(
+        "customer_id", "log_rate", F.greatest(F.coalesce("revenue", F.lit(0.0)), F.lit(0.0)).alias("revenue")), "buying-history"))
     asked = buying_rate(lines, cutoff)
     if not history.where("revenue > 0").limit(1).count():
         return asked.select("customer_id", F.lit(0.0).alias("predicted_revenue"))
