@@ -87,3 +87,11 @@ def test_a_changed_product_reaches_old_months(spark, small_tables, tmp_path):
     moved = catalog.withColumn("Category", F.when(F.col("ProductID") == "P00001", "Moved").otherwise(F.col("Category")))
     new = copy_tables(spark, small_tables, str(tmp_path / "new"), product_catalog=moved)
     assert rows(incremental_mart_refresh(spark, new, str(tmp_path / "location"))) == at_once(spark, new)
+
+
+def test_latest_version_sends_each_column_once(spark):
+    from tillbook.operators.dedupe import latest_rank
+
+    rows = spark.createDataFrame([("T1", "a", 1, None)], "id string, name string, n int, loaded_at timestamp")
+    fields = rows.select(latest_rank(rows.columns, "id").alias("r")).schema["r"].dataType
+    assert [f.dataType.typeName() for f in fields].count("string") == 1

@@ -78,9 +78,11 @@ class MergeTarget:
         changes = self._changes(batch)
         pairs = changes.select(MONTH, "left_month").distinct().collect()
         touched = {m for pair in pairs for m in pair if m is not None}
-        moved = changes.select("transaction_id")
-        kept = self.lines.read(touched).join(moved, "transaction_id", "left_anti")
-        self.lines.replace(kept.unionByName(changes.drop("left_month")), touched, last_batch=batch_id)
+        lines = changes.drop("left_month")
+        if touched & self.lines.months().keys():
+            kept = self.lines.read(touched).join(changes.select("transaction_id"), "transaction_id", "left_anti")
+            lines = kept.unionByName(lines)
+        self.lines.replace(lines, touched, last_batch=batch_id)
 
     def run(self, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
         """Apply the batches from the last committed one on, in order.

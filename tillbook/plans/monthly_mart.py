@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import enrich
+from tillbook.operators.aggregates import agg_with_distinct_counts
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.months import MONTH, MonthlyTable, month_of
 from tillbook.plans import marts
@@ -22,21 +23,17 @@ SCHEMA = (
     "revenue_gross decimal(18,2), revenue_net decimal(18,2), total_cogs decimal(18,2), gross_profit decimal(18,2), "
     "gross_profit_margin decimal(18,4), total_ship_cost decimal(18,2), revenue_lost_to_discount decimal(18,2), "
     "total_returns bigint, return_rate decimal(18,4)")
-MONEY = ["revenue_gross", "gross_profit", "total_ship_cost", "revenue_lost_to_discount"]
 
 
 def monthly_of_current_lines(enriched: DataFrame) -> DataFrame:
-    """The monthly mart of lines with one row per transaction, in one pass.
+    """The monthly mart of lines with one row per transaction.
 
-    Summing per customer first makes the distinct customers of a group its rows.
+    The transactions of a group are then its rows, and only the customers need
+    to be told apart.
     """
     keys = marts.MONTHLY_KEYS
-    per_customer = enriched.groupBy(*keys, "customer_id").agg(*marts.monthly_measures())
-    sums = ["_net", "_cogs", "total_returns", "_rows"]
-    agg = per_customer.groupBy(*keys).agg(
-        F.count("customer_id").alias("total_customers"), F.sum("_rows").alias("total_transactions"),
-        *(F.sum(c).cast("decimal(18,2)").alias(c) for c in MONEY), *(F.sum(c).alias(c) for c in sums))
-    return marts.finish_monthly(agg, keys)
+    agg = agg_with_distinct_counts(enriched, keys, marts.monthly_measures(), {"total_customers": "customer_id"})
+    return marts.finish_monthly(agg.withColumn("total_transactions", F.col("_rows")), keys)
 
 
 def _attributes(products: DataFrame, stores: DataFrame) -> DataFrame:
