@@ -123,3 +123,21 @@ def test_reports_show_the_chosen_years(spark, small_tables):
     assert len(every) > 1 and 0 < chosen.count() <= 12
     parts = [jobs.kpi_overview(spark, small_tables, years=[y]).first().revenue for y in (2022, 2023)]
     assert jobs.kpi_overview(spark, small_tables, years=[2022, 2023]).first().revenue == sum(parts)
+
+
+def shuffled_columns(df) -> list[str]:
+    """The columns that each shuffle of rows by key hands on, as written in the plan."""
+    import re
+
+    initial = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", initial)
+
+
+def test_key_figures_shuffle_each_transaction_id_once(spark, small_tables):
+    from tillbook.plans import report_refresh
+
+    m = RetailModel.from_folder(spark, small_tables)
+    keys = shuffled_columns(report_refresh.yearly_totals(m.fact, m.current_customers))
+    assert len([k for k in keys if "transaction_id" in k]) == 1
+    text = plan_text(report_refresh.yearly_totals(m.fact, m.current_customers))
+    assert not any("transaction_id" in line for line in text.splitlines() if "Expand" in line)
