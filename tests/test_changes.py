@@ -175,3 +175,13 @@ def test_checks_read_the_tables_as_written(spark, small_tables, tmp_path):
     days.union(days).write.parquet(str(tmp_path / "twice"))
     spark.read.parquet(str(tmp_path / "twice")).write.mode("overwrite").saveAsTable("checked.date_dimension")
     assert {table for table, _ in failing() - before} == {"date_dimension"}
+
+
+def test_enriched_lines_are_written_once_for_view_and_fact(spark, small_tables, tmp_path):
+    from tillbook.plans import marts, warehouse_jobs
+
+    warehouse_jobs.publish_layers(spark, small_tables, str(tmp_path), default_schema="once", staging=None, intermediate=None, marts_schema=None)
+    fact, lines = spark.table("once.revenue_fact"), spark.table("once.intermediate_sales")
+    assert fact.columns == marts.REVENUE_FACT_COLUMNS
+    assert sorted(fact.inputFiles()) == sorted(lines.inputFiles())
+    assert rows(fact) == rows(RetailModel.from_folder(spark, small_tables).fact)
