@@ -141,3 +141,12 @@ def test_key_figures_shuffle_each_transaction_id_once(spark, small_tables):
     assert len([k for k in keys if "transaction_id" in k]) == 1
     text = plan_text(report_refresh.yearly_totals(m.fact, m.current_customers))
     assert not any("transaction_id" in line for line in text.splitlines() if "Expand" in line)
+
+
+def test_monthly_marts_share_one_summary(spark, small_tables, odd_tables):
+    for tables in (small_tables, odd_tables):
+        enriched = RetailModel.from_folder(spark, tables).enriched
+        summary = marts.monthly_summary(enriched)
+        assert len([k for k in shuffled_columns(summary) if "transaction_id" in k]) == 1
+        assert compare_rows(spark_rows(marts.revenue_monthly_of(summary)), spark_rows(marts.revenue_monthly(enriched))) == []
+        assert compare_rows(spark_rows(marts.discount_impact_of(summary)), spark_rows(marts.discount_impact(enriched))) == []

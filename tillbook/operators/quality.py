@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.labels import DISCOUNT_BANDS
 from tillbook.operators.joins import join_splitting_hot_keys
 
 # Hours after the newest load at which a table warns and errors.
@@ -23,7 +24,6 @@ FRESHNESS_WARN_HOURS = 24
 FRESHNESS_ERROR_HOURS = 48
 
 MONTHS = list(range(1, 13))
-DISCOUNT_BANDS = ["No Discount", "Low", "Moderate", "Heavy"]
 VALUE_TIERS = ["Platinum", "Gold", "Silver", "Bronze", "Prospect"]
 
 
