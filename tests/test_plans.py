@@ -150,3 +150,24 @@ def test_monthly_marts_share_one_summary(spark, small_tables, odd_tables):
         assert len([k for k in shuffled_columns(summary) if "transaction_id" in k]) == 1
         assert compare_rows(spark_rows(marts.revenue_monthly_of(summary)), spark_rows(marts.revenue_monthly(enriched))) == []
         assert compare_rows(spark_rows(marts.discount_impact_of(summary)), spark_rows(marts.discount_impact(enriched))) == []
+
+
+def test_channel_mart_shuffles_lines_to_their_customers_twice(spark, small_tables, odd_tables, monkeypatch):
+    import tillbook.operators.joins as joins
+    from tillbook.plans import reports
+
+    for tables in (small_tables, odd_tables):
+        m = RetailModel.from_folder(spark, tables)
+        expected = spark_rows(marts.revenue_monthly(reports.with_customer(m.enriched, m.current_customers, ["channel"]), ["channel"]))
+        assert compare_rows(spark_rows(jobs.revenue_monthly_by_channel(spark, tables)), expected) == []
+    # As if there were too many customers to broadcast: the lines go to them once for
+    # the sums and the customers together, and once for the transactions.
+    with monkeypatch.context() as patch:
+        patch.setattr(joins, "is_small", lambda df, max_rows=0: max_rows != joins.BROADCAST_MAX_ROWS or "channel" not in df.columns)
+        limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            keys = shuffled_columns(jobs.revenue_monthly_by_channel(spark, small_tables))
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len([k for k in keys if k.startswith("customer_id")]) == 2

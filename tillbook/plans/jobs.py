@@ -19,7 +19,7 @@ from tillbook.functions.money import money, ratio
 from tillbook.operators import enrich, staging
 from tillbook.plans import analytics, baskets, customer_value, marts, models, reports, restatement, variance
 from tillbook.plans.model import RetailModel
-from tillbook.session import join_path, shared_work_dir
+from tillbook.session import join_path, shared_work_dir, stored
 
 Years = Collection[int] | None
 
@@ -288,8 +288,11 @@ def net_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_monthly_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly mart with the customer's current channel added to the grain."""
     m = _model(spark, tables_dir)
-    channels = reports.with_customer(m.enriched, m.current_customers, ["channel"], per_customer=False)
-    return marts.revenue_monthly(channels, extra_keys=["channel"])
+    channels = stored(m.current_customers.select("customer_id", "channel"), "channels")
+    # Staged lines are narrower than enriched ones, so they are the ones to be shuffled to their customers.
+    sales = reports.with_customer(m.sales, channels, ["channel"], per_customer=False)
+    lines = enrich.enrich_sales(sales, m.tiered_products, m.stores, keep=("channel",))
+    return marts.revenue_monthly_by_customer_group(lines, ["channel"])
 
 
 # analytics ----------------------------------------------------------------
