@@ -37,6 +37,29 @@ def test_ingest_restart_drops_replays_only(spark):
     assert got == [("T1", t1), ("T2", t1), ("T2", t2), ("T3", t2), ("T4", t1)]
 
 
+def test_ingest_keeps_no_state_and_a_batch_can_run_again(spark):
+    src = tempfile.mkdtemp(prefix="tillbook-src-")
+    work = tempfile.mkdtemp(prefix="tillbook-stream-")
+    target, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    t1, t2 = dt.datetime(2024, 1, 2), dt.datetime(2024, 3, 5)
+    # Made-up sale lines: T1 comes again with a later wave, once as it was and once with a discount spelled differently.
+    first, again = line("T1", 1, "S1", 10.0, t1), line("T2", 2, "S1", 4.0, t2)
+    spelled = [(*first[:7], discount, *first[8:]) for discount in (0.15, 15.0)]
+    wave(spark, src, "w1", [first, spelled[0]])
+    sales.start_sales_ingest(spark, src, target, ck).awaitTermination()
+    wave(spark, src, "w2", [first, *spelled, again, again])
+    sales.start_sales_ingest(spark, src, target, ck).awaitTermination()
+    # As after a stop between writing the second batch and noting it as done.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    sales.start_sales_ingest(spark, src, target, ck).awaitTermination()
+    lines = sales.staged_lines(spark, target)
+    assert lines.columns[0] == "transaction_id" and lines.columns[-1] == "loaded_at" and len(lines.columns) == 13
+    got = sorted((r.transaction_id, str(r.discount)) for r in lines.collect())
+    assert got == [("T1", "0.000000"), ("T1", "0.150000"), ("T1", "0.150000"), ("T2", "0.000000")]
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_daily_revenue_counts_late_lines(spark):
     src = tempfile.mkdtemp(prefix="tillbook-src-")
     work = tempfile.mkdtemp(prefix="tillbook-stream-")
